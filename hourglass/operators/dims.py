@@ -1,0 +1,21 @@
+"""Small dimension tables (type bands, sensor roster) joined to large fact data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Broadcast a dimension only below this many rows; beyond it the planner picks
+# a shuffle join (with adaptive skew handling) instead.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast join for ``dim`` only after checking it is small.
+
+    The check reads at most ``max_rows + 1`` rows of the dimension, never the
+    fact side.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
