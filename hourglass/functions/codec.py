@@ -111,6 +111,11 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
+def hour_start(ts: Column) -> Column:
+    """Start of the epoch-aligned UTC hour holding ``ts`` (independent of the session zone)."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / 3_600_000_000) * 3_600_000_000)
+
+
 def iso_text(ts: Column) -> Column:
     """A timestamp as ISO-8601 text with microseconds and a zone offset (UTC session)."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

@@ -91,9 +91,12 @@ def read_stats(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*HOURLY_STATS_COLUMNS)
 
 
-def _key_match(t: DataFrame, s: DataFrame, null_safe: bool) -> Column:
-    eq = (lambda a, b: a.eqNullSafe(b)) if null_safe else (lambda a, b: a == b)
-    return reduce(lambda x, y: x & y, [eq(t[k], s[k]) for k in STATS_KEYS])
+def _key_match(null_safe: bool) -> Column:
+    """Match of the aliased target ``t`` and source ``s`` on the four merge keys."""
+    def eq(k: str) -> Column:
+        a, b = F.col(f"t.{k}"), F.col(f"s.{k}")
+        return a.eqNullSafe(b) if null_safe else a == b
+    return reduce(lambda x, y: x & y, [eq(k) for k in STATS_KEYS])
 
 
 def assert_unique_keys(source: DataFrame, keys: list[str] = STATS_KEYS) -> None:
@@ -114,10 +117,10 @@ def merge_classify(target: DataFrame, source: DataFrame, null_safe: bool = False
     """
     t = target.select(*STATS_KEYS).withColumn("_t", F.lit(True)).alias("t")
     s = source.select(*STATS_KEYS).withColumn("_s", F.lit(True)).alias("s")
-    j = t.join(s, _key_match(t, s, null_safe), "full_outer")
-    action = (F.when(t["_t"].isNotNull() & s["_s"].isNotNull(), "updated")
-              .when(t["_t"].isNotNull(), "untouched").otherwise("inserted"))
-    keys = [F.when(t["_t"].isNotNull(), t[k]).otherwise(s[k]).alias(k) for k in STATS_KEYS]
+    j = t.join(s, _key_match(null_safe), "full_outer")
+    has_t, has_s = F.col("t._t").isNotNull(), F.col("s._s").isNotNull()
+    action = F.when(has_t & has_s, "updated").when(has_t, "untouched").otherwise("inserted")
+    keys = [F.when(has_t, F.col(f"t.{k}")).otherwise(F.col(f"s.{k}")).alias(k) for k in STATS_KEYS]
     return j.select(*keys, action.alias("action"))
 
 
@@ -125,10 +128,10 @@ def upserted_rows(target: DataFrame, source: DataFrame, null_safe: bool = False)
     """The merge result: matched target rows take the source's values, others stay, misses are added."""
     t = target.select(*HOURLY_STATS_COLUMNS).withColumn("_t", F.lit(True)).alias("t")
     s = source.select(*HOURLY_STATS_COLUMNS).withColumn("_s", F.lit(True)).alias("s")
-    j = t.join(s, _key_match(t, s, null_safe), "full_outer")
-    has_t, has_s = t["_t"].isNotNull(), s["_s"].isNotNull()
-    cols = [F.when(has_t, t[k]).otherwise(s[k]).alias(k) for k in STATS_KEYS]
-    cols += [F.when(has_s, s[c]).otherwise(t[c]).alias(c) for c in STATS_VALUE_COLUMNS]
+    j = t.join(s, _key_match(null_safe), "full_outer")
+    has_t, has_s = F.col("t._t").isNotNull(), F.col("s._s").isNotNull()
+    cols = [F.when(has_t, F.col(f"t.{k}")).otherwise(F.col(f"s.{k}")).alias(k) for k in STATS_KEYS]
+    cols += [F.when(has_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in STATS_VALUE_COLUMNS]
     return j.select(*cols).select(*HOURLY_STATS_COLUMNS)
 
 
@@ -149,9 +152,9 @@ def upsert_replace(spark: SparkSession, source: DataFrame, table: str, null_safe
     assert_unique_keys(source)
     target = spark.table(table)
     touched = touched_partitions(source)
-    target_touched = target.join(
-        touched,
-        (target["window_date"] == touched["window_date"]) & target["sensor_type"].eqNullSafe(touched["sensor_type"]),
+    target_touched = target.alias("tt").join(
+        touched.alias("p"),
+        (F.col("tt.window_date") == F.col("p.window_date")) & F.col("tt.sensor_type").eqNullSafe(F.col("p.sensor_type")),
         "left_semi",
     )
     merged = upserted_rows(target_touched, source, null_safe)

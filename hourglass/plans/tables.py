@@ -67,8 +67,10 @@ def overwrite_partitions(spark: SparkSession, folder: str, start: str = OVERWRIT
 def rebuild_stats_table(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: recompute the table from the whole message history and swap it in atomically."""
     ensure_utc(spark)
-    name = stored_table(spark, folder)
+    name = tbl.run_table_name(spark, "hourly_stats")
     root = scratch_dir(spark, "rebuild")
+    # The table as earlier loads left it, then the backfill replacing it whole.
+    tbl.rebuild_table(spark, tables.hourly_stats_base(spark, folder), name, root)
     tbl.rebuild_table(spark, load_stats(spark, folder), name, root)
     return spark.table(name)
 
