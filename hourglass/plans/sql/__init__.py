@@ -1,17 +1,26 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
-``{readings}`` in a statement stands for the decoded-readings statement.
+A statement may embed others by name: ``{readings}`` (leniently decoded
+messages), ``{series}`` (readings with a readable event time) and
+``{word_count_job}``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_PLACEHOLDER = re.compile(r"\{(readings|series|word_count_job)\}")
 
 
 def statement(name: str) -> str:
+    """The SQL text of ``name``.sql with embedded statements expanded."""
     text = (_HERE / f"{name}.sql").read_text()
-    if "{readings}" in text:
-        text = text.replace("{readings}", (_HERE / "readings.sql").read_text())
-    return text
+    alias = {"series": "series_readings"}
+    return _PLACEHOLDER.sub(lambda m: statement(alias.get(m.group(1), m.group(1))), text)
+
+
+def names() -> list[str]:
+    """All statements that state a job's result (the building blocks excluded)."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in ("readings", "series_readings"))

@@ -46,29 +46,48 @@ def _norm(v):
     return v
 
 
-def rows_match(spark_rows, duck_rows, key_len, rel=1e-9, abs_tol=1e-9):
-    """Compare two row sets keyed by their first ``key_len`` values; floats with tolerance."""
-    def keyed(rows):
+def _is_float(v):
+    return isinstance(v, float)
+
+
+def rows_match(spark_rows, duck_rows, key_len=None, rel=1e-9, abs_tol=1e-9):
+    """Compare two row multisets: non-float columns exactly, float columns with tolerance.
+
+    Rows are grouped by their non-float values; within a group the float
+    parts are compared after sorting.  ``key_len`` is accepted for
+    readability of call sites and not otherwise needed.
+    """
+    spark_rows = [tuple(_norm(v) for v in r) for r in spark_rows]
+    duck_rows = [tuple(_norm(v) for v in r) for r in duck_rows]
+    assert len(spark_rows) == len(duck_rows), (len(spark_rows), len(duck_rows))
+    if not spark_rows:
+        return
+    width = len(spark_rows[0])
+    floaty = [any(_is_float(r[i]) for r in spark_rows + duck_rows) for i in range(width)]
+
+    def split(r):
+        return (tuple(v for v, f in zip(r, floaty) if not f), tuple(v for v, f in zip(r, floaty) if f))
+
+    def grouped(rows):
         out = {}
         for r in rows:
-            r = tuple(_norm(v) for v in r)
-            out.setdefault(r[:key_len], []).append(r)
+            k, fl = split(r)
+            out.setdefault(k, []).append(fl)
         return out
 
-    a, b = keyed(spark_rows), keyed(duck_rows)
-    assert len(spark_rows) == len(duck_rows), (len(spark_rows), len(duck_rows))
+    a, b = grouped(spark_rows), grouped(duck_rows)
     assert a.keys() == b.keys(), list(set(a) ^ set(b))[:5]
     for k in a:
-        ra, rb = sorted(a[k], key=repr), sorted(b[k], key=repr)
+        def order(fl):
+            return tuple((v is None, 0.0 if v is None or math.isnan(v) else round(v, 6), v is not None and math.isnan(v))
+                         for v in fl)
+        ra, rb = sorted(a[k], key=order), sorted(b[k], key=order)
         assert len(ra) == len(rb), k
         for x, y in zip(ra, rb):
             for u, w in zip(x, y):
-                if isinstance(u, float) or isinstance(w, float):
-                    if u is None or w is None:
-                        assert u is None and w is None, (k, x, y)
-                    elif math.isnan(u) or math.isnan(w):
-                        assert math.isnan(u) and math.isnan(w), (k, x, y)
-                    else:
-                        assert math.isclose(u, w, rel_tol=rel, abs_tol=abs_tol), (k, x, y)
+                if u is None or w is None:
+                    assert u is None and w is None, (k, x, y)
+                elif math.isnan(u) or math.isnan(w):
+                    assert math.isnan(u) and math.isnan(w), (k, x, y)
                 else:
-                    assert u == w, (k, x, y)
+                    assert math.isclose(u, w, rel_tol=rel, abs_tol=abs_tol), (k, x, y)
