@@ -148,10 +148,23 @@ def upsert_replace(spark: SparkSession, source: DataFrame, table: str, null_safe
     Finding the touched partitions compares ``sensor_type`` null-safely, so
     stored rows of the null partition are not lost.
     """
-    source = with_window_date(source)
+    source = with_window_date(source).persist()
+    try:
+        _merge_into(spark, source, table, null_safe)
+    finally:
+        source.unpersist()
+
+
+def _merge_into(spark: SparkSession, source: DataFrame, table: str, null_safe: bool) -> None:
     assert_unique_keys(source)
-    target = spark.table(table)
-    touched = touched_partitions(source)
+    touched = touched_partitions(source).persist()
+    # The touched days are a handful of values per load; as a literal filter
+    # on the partition column they prune the target scan to those days.
+    days = [r[0] for r in touched.select("window_date").distinct().collect()]
+    if not days:
+        touched.unpersist()
+        return
+    target = spark.table(table).where(F.col("window_date").isin(days))
     target_touched = target.alias("tt").join(
         touched.alias("p"),
         (F.col("tt.window_date") == F.col("p.window_date")) & F.col("tt.sensor_type").eqNullSafe(F.col("p.sensor_type")),
@@ -159,6 +172,7 @@ def upsert_replace(spark: SparkSession, source: DataFrame, table: str, null_safe
     )
     merged = upserted_rows(target_touched, source, null_safe)
     overwrite_partitions(spark, merged, table)
+    touched.unpersist()
 
 
 def rebuild_table(spark: SparkSession, rows: DataFrame, name: str, root: str) -> str:

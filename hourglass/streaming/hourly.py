@@ -27,7 +27,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions import codec
@@ -51,39 +51,44 @@ def _write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .partitionBy(*partition_by).parquet(path))
 
 
-def _record_load(batch: DataFrame, state_dir: str, batch_id: int, processed_at) -> None:
-    """One row per load: batch id and date, messages, touched groups, wall time (idempotent per batch).
-
-    A single aggregate over the batch: every message counts, and each
-    distinct (hour, series) group with a readable event time counts once.
-    """
-    readings = rd.with_event_time(rd.decode_readings(batch, keep=()))
-    group = F.when(F.col("event_time").isNotNull(), F.struct(
-        codec.hour_start(F.col("event_time")).alias("ws"), "sensor_id",
-        F.nullif(F.col("sensor_type"), F.lit("")).alias("sensor_type"), "location"))
-    row = readings.agg(
-        F.count(F.lit(1)).alias("record_count"),
-        F.min(F.to_date("broker_timestamp")).alias("batch_date"),
-        F.count_distinct(group).alias("group_count"),
-    ).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "batch_date", "record_count", "group_count",
-             processed_at.alias("processed_at"))
-    _write_partitioned(row, f"{state_dir}/{LOADS}", ["batch_id"])
+def _record_load(spark: SparkSession, record_count: int, batch_date, group_count: int, state_dir: str,
+                 batch_id: int, processed_at) -> None:
+    """One row per load: batch id and date, messages, touched groups, wall time (idempotent per batch)."""
+    row = spark.createDataFrame([(batch_id, batch_date, record_count, group_count)],
+                                "batch_id bigint, batch_date date, record_count bigint, group_count bigint")
+    _write_partitioned(row.withColumn("processed_at", processed_at), f"{state_dir}/{LOADS}", ["batch_id"])
 
 
 def _accumulate(spark: SparkSession, readings: DataFrame, table: str, state_dir: str, batch_id: int,
-                processed_at) -> None:
+                processed_at) -> int:
+    """Store this batch's partials, then recompute the (day, type) partitions they touch.
+
+    The write itself observes how many groups the batch touched and which
+    (day, type) partitions -- a handful per batch, bounded by the days a
+    batch spans times the sensor types.  Only the partial files of those days
+    are read back (a partition filter), so the work per batch does not grow
+    with the table's history.  Returns the number of touched groups.
+    """
+    seen = Observation(f"partials-{batch_id}")
     parts = (stats.partial_moments(readings)
              .withColumn("processed_at", processed_at)
              .withColumn("window_date", F.to_date("window_start"))
-             .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .observe(seen, F.count(F.lit(1)).alias("groups"),
+                      F.collect_set(F.struct("window_date", "sensor_type")).alias("touched")))
     _write_partitioned(parts, f"{state_dir}/{PARTIALS}", ["window_date", "batch_id"])
-    touched = tbl.touched_partitions(parts.drop("window_date"))
-    stored = read_partials(spark, state_dir)
-    relevant = stored.alias("p").join(
-        touched.alias("t"),
-        (F.col("p.window_date") == F.col("t.window_date")) & F.col("p.sensor_type").eqNullSafe(F.col("t.sensor_type")),
-        "left_semi")
-    tbl.overwrite_partitions(spark, combine(relevant), table)
+    metrics = seen.get
+    pairs = [(t["window_date"], t["sensor_type"]) for t in metrics["touched"]]
+    if pairs:
+        touched = spark.createDataFrame(pairs, "window_date date, sensor_type string")
+        days = sorted({d for d, _ in pairs})
+        stored = read_partials(spark, state_dir).where(F.col("window_date").isin(days))
+        relevant = stored.alias("p").join(
+            F.broadcast(touched).alias("t"),
+            (F.col("p.window_date") == F.col("t.window_date")) & F.col("p.sensor_type").eqNullSafe(F.col("t.sensor_type")),
+            "left_semi")
+        tbl.overwrite_partitions(spark, combine(relevant), table)
+    return int(metrics["groups"])
 
 
 def read_partials(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -117,20 +122,21 @@ def batch_writer(table: str, mode: str = "accumulate", state_dir: str | None = N
         raise ValueError("accumulate mode needs a state_dir for its partials")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            log.info("batch %s: no data", batch_id)
-            return
         spark = batch.sparkSession
         batch = batch.persist()
         try:
+            summary = batch.agg(F.count(F.lit(1)).alias("n"), F.min(F.to_date("timestamp")).alias("d")).first()
+            if summary["n"] == 0:
+                log.info("batch %s: no data", batch_id)
+                return
+            log.info("batch %s: %s records", batch_id, summary["n"])
             processed_at = clock()
             readings = rd.series_readings(batch)
             if mode == "replace":
                 tbl.upsert_replace(spark, stats.hourly_stats(readings, processed_at), table)
             else:
-                _accumulate(spark, readings, table, state_dir, batch_id, processed_at)
-            if state_dir:
-                _record_load(batch, state_dir, batch_id, processed_at)
+                groups = _accumulate(spark, readings, table, state_dir, batch_id, processed_at)
+                _record_load(spark, summary["n"], summary["d"], groups, state_dir, batch_id, processed_at)
             log.info("batch %s: merged into %s", batch_id, table)
         finally:
             batch.unpersist()

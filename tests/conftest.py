@@ -17,11 +17,8 @@ def data_dir(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    s = build_session(
-        "hourglass-tests", master="local[4]",
-        **{"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": os.path.join(work, "checkpoints"),
-           "spark.sql.warehouse.dir": os.path.join(work, "warehouse")},
-    )
+    s = build_session("hourglass-tests", master="local[4]",
+                      **{"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": os.path.join(work, "warehouse")})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
