@@ -16,7 +16,7 @@ def build_session(app_name: str = "hourglass", master: str | None = None, **conf
     if master:
         builder = builder.master(master)
     defaults = {
-        "spark.sql.session.timeZone": "UTC",
+        **_SESSION_SETTINGS,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,10 +29,25 @@ def build_session(app_name: str = "hourglass", master: str | None = None, **conf
     return builder.getOrCreate()
 
 
+# Catalyst's JSON expression pruning rewrites one from_json feeding several
+# fields into one pruned from_json per field, so every payload would be parsed
+# once per field it yields.  The jobs here read most fields of each payload,
+# where a single parse per row is several times cheaper.
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
+}
+
+
 def ensure_utc(spark: SparkSession) -> None:
-    """Readings and windows are UTC instants; day and hour buckets assume a UTC session."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Prepare the session for these jobs: UTC instants and one JSON parse per payload.
+
+    Readings and windows are UTC instants, so day and hour buckets need a UTC
+    session zone.
+    """
+    for key, value in _SESSION_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
