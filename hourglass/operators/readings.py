@@ -49,9 +49,12 @@ def strict_decode(envelope: DataFrame, keep: tuple[str, ...] = ("topic", "partit
     rejects can be inspected later.
     """
     text = codec.utf8("value")
-    typed = codec.typed_payload(text)
+    # The single-element explode is an optimizer barrier: filters on the
+    # verdict stay above it instead of being pushed into the parse, where the
+    # (interpreted) VARIANT decoder would run once per reference.
+    staged = envelope.select(*keep, text.alias("payload")).select(
+        *keep, "payload", F.explode(F.array(codec.typed_payload(F.col("payload")))).alias("_p"))
     value, reason = codec.strict_check(F.col("_p"), F.col("payload"))
-    staged = envelope.select(*keep, text.alias("payload"), typed.alias("_p"))
     return staged.select(
         *keep,
         *[codec.variant_text(F.col("_p").getField(f)).alias(f) for f in READING_STRING_FIELDS],
