@@ -188,3 +188,21 @@ def rebuild_table(spark: SparkSession, rows: DataFrame, name: str, root: str) ->
     overwrite_partitions(spark, rows, version)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(HOURLY_STATS_COLUMNS)} FROM {version}")
     return version
+
+
+def list_catalog(spark: SparkSession, namespace: str | None = None) -> DataFrame:
+    """Namespaces of the catalog, or the tables of one namespace."""
+    if namespace is None:
+        return spark.sql("SHOW NAMESPACES")
+    return spark.sql(f"SHOW TABLES IN {namespace}")
+
+
+def drop_table(spark: SparkSession, name: str, purge: bool = True) -> None:
+    """Drop a table if present (``PURGE`` removes a managed table's data at once)."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}{' PURGE' if purge else ''}")
+
+
+def sql_over(df: DataFrame, view: str, query: str) -> DataFrame:
+    """Register ``df`` as a temporary view and run SQL over it."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(query)

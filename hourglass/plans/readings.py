@@ -38,6 +38,13 @@ def strict_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rd.rejected(rd.strict_decode(tables.sensor_messages(spark, folder)))
 
 
+def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """How many messages the strict decoder sets aside, per reason."""
+    ensure_utc(spark)
+    return (rd.rejected(rd.strict_decode(tables.sensor_messages(spark, folder)))
+            .groupBy("reject_reason").agg(F.count(F.lit(1)).alias("message_count")))
+
+
 def event_time_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's payload time text and its UTC instant (null when unreadable)."""
     ensure_utc(spark)
