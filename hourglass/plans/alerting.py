@@ -11,6 +11,8 @@ from hourglass.session import ensure_utc, scratch_dir
 from hourglass.sources import sinks, tables
 
 _KEEP = ("topic", "partition", "offset")
+_LOOKUP_COLUMNS = ["sensor_id", "sensor_type", "location", "value", "unit", "timestamp", "partition", "offset",
+                   "normal_min", "normal_max"]
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,14 +26,14 @@ def _alerts(spark: SparkSession, folder: str) -> DataFrame:
 def threshold_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Strictly parsed readings with their type's normal band (exact type match)."""
     ensure_utc(spark)
-    return al.threshold_lookup(_accepted(spark, folder), tables.type_bands(spark, folder)).drop("topic")
+    return al.threshold_lookup(_accepted(spark, folder), tables.type_bands(spark, folder)).select(*_LOOKUP_COLUMNS)
 
 
 def filter_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Readings strictly outside their type's normal band."""
     ensure_utc(spark)
     looked = al.threshold_lookup(_accepted(spark, folder), tables.type_bands(spark, folder))
-    return al.filter_anomalies(looked).drop("topic")
+    return al.filter_anomalies(looked).select(*_LOOKUP_COLUMNS)
 
 
 def sensor_alerts(spark: SparkSession, folder: str) -> DataFrame:
