@@ -2,7 +2,7 @@
 
 import pytest
 
-from hourglass.plans import messages, readings, tables, words
+from hourglass.plans import alerting, history, messages, readings, tables, words
 from hourglass.plans.sql import statement
 from tests.conftest import rows_match
 
@@ -26,6 +26,16 @@ JOBS = {
     "stats_by_type": tables.stats_by_type,
     "stats_partition_summary": tables.stats_partition_summary,
     "merge_match": tables.merge_match,
+    "parse_readings_strict": readings.parse_readings_strict,
+    "threshold_lookup": alerting.threshold_lookup,
+    "filter_anomalies": alerting.filter_anomalies,
+    "unknown_type_readings": alerting.unknown_type_readings,
+    "unit_mismatch_readings": alerting.unit_mismatch_readings,
+    "hourly_alert_counts": alerting.hourly_alert_counts,
+    "top_alerting_sensors": alerting.top_alerting_sensors,
+    "roster_mismatch_readings": messages.roster_mismatch_readings,
+    "sensor_activity": messages.sensor_activity,
+    "replace_loss_report": history.replace_loss_report,
 }
 
 
