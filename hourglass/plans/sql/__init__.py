@@ -11,7 +11,10 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PLACEHOLDER = re.compile(r"\{(readings|series|strict|word_count_job|threshold_lookup|filter_anomalies)\}")
+_PLACEHOLDER = re.compile(r"\{(readings|series|strict|snapshots|worker_elements|app_elements|word_count_job|threshold_lookup|filter_anomalies|cluster_status|cluster_active_apps|app_lookup)\}")
+
+
+_BLOCKS = ("readings", "series_readings", "strict_readings", "snapshots", "worker_elements", "app_elements")
 
 
 def statement(name: str) -> str:
@@ -23,4 +26,4 @@ def statement(name: str) -> str:
 
 def names() -> list[str]:
     """All statements that state a job's result (the building blocks excluded)."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in ("readings", "series_readings", "strict_readings"))
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _BLOCKS)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hourglass.plans import alerting, history, messages, readings, tables, words
+from hourglass.plans import alerting, clusters, history, messages, readings, tables, words
 from hourglass.plans.sql import statement
 from tests.conftest import rows_match
 
@@ -36,6 +36,15 @@ JOBS = {
     "roster_mismatch_readings": messages.roster_mismatch_readings,
     "sensor_activity": messages.sensor_activity,
     "replace_loss_report": history.replace_loss_report,
+    "cluster_status": clusters.cluster_status,
+    "cluster_workers": clusters.cluster_workers,
+    "worker_state_counts": clusters.worker_state_counts,
+    "cluster_apps": clusters.cluster_apps,
+    "cluster_active_apps": clusters.cluster_active_apps,
+    "running_apps": clusters.running_apps,
+    "app_lookup": clusters.app_lookup,
+    "cluster_hourly_utilization": clusters.cluster_hourly_utilization,
+    "app_last_seen": clusters.app_last_seen,
 }
 
 
