@@ -11,6 +11,7 @@ SELECT
                   THEN CAST('NaN' AS DOUBLE) END AS value,
     json_extract_string(t, '$.unit') AS unit,
     json_extract_string(t, '$.timestamp') AS "timestamp",
+    CASE WHEN json_type(t, '$.seq') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(t, '$.seq') AS BIGINT) END AS seq,
     ok AS is_object
 FROM (
     SELECT "partition", "offset", broker_timestamp, CASE WHEN ok THEN raw END AS t, ok

@@ -1,6 +1,6 @@
 -- Strict decode of every message: accepted when the five texts are JSON strings and value is a JSON
 -- number, NaN, or a string holding a decimal number.
-SELECT topic, "partition", "offset", sensor_id, sensor_type, location, unit, "timestamp", value,
+SELECT topic, "partition", "offset", broker_timestamp, sensor_id, sensor_type, location, unit, "timestamp", value,
        coalesce(ok AND texts_ok AND value IS NOT NULL, false) AS accepted
 FROM (
     SELECT *,
@@ -19,10 +19,10 @@ FROM (
                      AND regexp_full_match(json_extract_string(t, '$.value'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
                      THEN CAST(json_extract_string(t, '$.value') AS DOUBLE) END AS value
     FROM (
-        SELECT topic, "partition", "offset", CASE WHEN ok THEN raw END AS t, ok
+        SELECT topic, "partition", "offset", broker_timestamp, CASE WHEN ok THEN raw END AS t, ok
         FROM (
             SELECT *, coalesce(json_valid(raw) AND starts_with(ltrim(raw), '{'), false) AS ok
-            FROM (SELECT topic, "partition", "offset",
+            FROM (SELECT topic, "partition", "offset", "timestamp" AS broker_timestamp,
                          regexp_replace(decode("value"), '("value"\s*:\s*)NaN', '\1"__bare_nan__"') AS raw
                   FROM sensor_messages)
         )
