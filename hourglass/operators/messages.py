@@ -78,9 +78,21 @@ def count_if(flag: str):
 
 
 def duplicate_payloads(envelope: DataFrame) -> DataFrame:
-    """(key, value) byte pairs seen more than once: copies and distinct (partition, offset) pairs."""
-    nonempty = envelope.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
-    groups = nonempty.groupBy("key", "value").agg(
+    """(key, value) byte pairs seen more than once: copies and distinct (partition, offset) pairs.
+
+    Two phases keep the shuffle small: messages are first grouped by SHA-256
+    digests of key and value (64 bytes per message instead of the payload),
+    and only messages whose digests repeat are grouped again on their exact
+    bytes, so the result stays exact even under a digest collision.
+    """
+    nonempty = envelope.where(F.col("value").isNotNull() & (F.octet_length("value") > 0)).select(
+        "key", "value", "partition", "offset",
+        F.sha2("key", 256).alias("_hk"), F.sha2("value", 256).alias("_hv"))
+    repeated = (nonempty.groupBy("_hk", "_hv").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("_hk", "_hv"))
+    candidates = nonempty.join(repeated, [nonempty["_hk"].eqNullSafe(repeated["_hk"]),
+                                          nonempty["_hv"] == repeated["_hv"]], "left_semi")
+    groups = candidates.groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("partition", "offset").alias("distinct_offsets"),
     )

@@ -36,11 +36,12 @@ def _zero(c: str):
     return F.coalesce(F.col(f"doc.{c}"), F.lit(0)).cast("bigint")
 
 
-def cluster_status(snapshots: DataFrame) -> DataFrame:
+def cluster_status(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One status row per readable document; missing numbers are 0, missing status UNKNOWN."""
     d = accepted_snapshots(snapshots)
     return d.select(
         "snapshot_id",
+        *keep,
         F.coalesce(F.col("doc.status"), F.lit("UNKNOWN")).alias("status"),
         _zero("cores").alias("total_cores"),
         _zero("coresused").alias("used_cores"),
@@ -139,8 +140,7 @@ def app_last_seen(snapshots: DataFrame) -> DataFrame:
 
 def hourly_utilization(snapshots: DataFrame) -> DataFrame:
     """Per master and UTC hour of polling: snapshots and mean / peak core and memory use."""
-    status = cluster_status(snapshots)
-    j = status.join(snapshots.select("snapshot_id", "master_url", "polled_at"), "snapshot_id")
+    j = cluster_status(snapshots, keep=("master_url", "polled_at"))
     share = F.when(F.col("total_cores") > 0, F.col("used_cores") / F.col("total_cores"))
     return j.groupBy("master_url", F.window("polled_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("snapshot_count"),
