@@ -111,9 +111,29 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
+_UNIT_MICROS = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000,
+                "hour": 3_600_000_000, "day": 86_400_000_000, "week": 604_800_000_000}
+
+
+def duration_micros(text: str) -> int:
+    """A fixed duration such as ``"1 hour"`` or ``"15 minutes"`` in microseconds."""
+    amount, unit = text.split()
+    return int(amount) * _UNIT_MICROS[unit.lower().rstrip("s")]
+
+
+def bucket_start(ts: Column, width_micros: int) -> Column:
+    """Start of the epoch-aligned ``[start, start + width)`` bucket holding ``ts``.
+
+    Exact integer arithmetic, independent of the session time zone; null for
+    a null ``ts``.
+    """
+    m = F.unix_micros(ts)
+    return F.timestamp_micros(m - F.pmod(m, F.lit(width_micros)))
+
+
 def hour_start(ts: Column) -> Column:
-    """Start of the epoch-aligned UTC hour holding ``ts`` (independent of the session zone)."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / 3_600_000_000) * 3_600_000_000)
+    """Start of the UTC hour holding ``ts``."""
+    return bucket_start(ts, _UNIT_MICROS["hour"])
 
 
 def iso_text(ts: Column) -> Column:

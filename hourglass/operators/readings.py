@@ -29,16 +29,16 @@ def with_event_time(readings: DataFrame, text_col: str = "timestamp", out: str =
 
 
 def series_readings(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Readings ready for window statistics.
+    """Readings ready for window statistics, with their event time (null when unreadable).
 
-    Rows without a readable event time are dropped, and an empty sensor_type
-    becomes null so that stored and newly computed partition keys agree.
+    An empty sensor_type becomes null so that stored and newly computed
+    partition keys agree.  Rows without a readable event time are kept here
+    and dropped by the aggregations (``operators.stats``), after grouping: a
+    filter before grouping would be pushed into the JSON decode and parse
+    every payload twice.
     """
     readings = with_event_time(decode_readings(envelope, keep=keep))
-    return (
-        readings.where(F.col("event_time").isNotNull())
-        .withColumn("sensor_type", F.nullif(F.col("sensor_type"), F.lit("")))
-    )
+    return readings.withColumn("sensor_type", F.nullif(F.col("sensor_type"), F.lit("")))
 
 
 def strict_decode(envelope: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:

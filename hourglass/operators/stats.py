@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hourglass.functions import codec
+
 SERIES_KEYS = ["sensor_id", "sensor_type", "location"]
 
 
@@ -20,6 +22,18 @@ def _moments(value: str = "value") -> list[Column]:
     ]
 
 
+def timed_groups(readings: DataFrame, buckets: list[Column], aggs: list[Column],
+                 time_col: str = "event_time") -> DataFrame:
+    """Group readings by ``buckets`` (derived from the event time), dropping readings without a time.
+
+    The drop is a condition on an aggregate (the group's latest time), which
+    Catalyst cannot push below the aggregation into the payload decode: the
+    rows without a time form one null bucket per key that is discarded.
+    """
+    out = readings.groupBy(*buckets).agg(*aggs, F.max(time_col).alias("_latest"))
+    return out.where(F.col("_latest").isNotNull()).drop("_latest")
+
+
 def window_stats(
     readings: DataFrame,
     window: str = "1 hour",
@@ -29,20 +43,28 @@ def window_stats(
 ) -> DataFrame:
     """Statistics per tumbling, epoch-aligned ``[start, end)`` window and key.
 
+    ``window`` is a fixed duration such as ``"1 hour"`` or ``"1 minute"``.
+
     Mean, extremes and sample deviation skip null values (deviation is null
     below two values); ``reading_count`` counts rows, null values included.
     Nulls in keys form groups of their own.  Plans as partial + final hash
     aggregation, so hot sensors are combined map-side before the shuffle.
     """
     keys = SERIES_KEYS if keys is None else keys
-    out = readings.groupBy(F.window(time_col, window).alias("w"), *keys).agg(*_moments())
-    cols = [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys,
+    width = codec.duration_micros(window)
+    start = codec.bucket_start(F.col(time_col), width).alias("window_start")
+    out = timed_groups(readings, [start, *keys], _moments(), time_col)
+    cols = ["window_start", _window_end("window_start", width), *keys,
             "avg_value", "min_value", "max_value", "stddev_value", "reading_count"]
     if processed_at is not None:
         cols.append(processed_at.alias("processed_at"))
     return out.select(*cols)
 
 
+def _window_end(start: str, width: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(start) + F.lit(width)).alias("window_end")
+
+
 def hourly_stats(readings: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """The statistics table rows: one per UTC hour and (sensor_id, sensor_type, location)."""
     return window_stats(readings, "1 hour", SERIES_KEYS, processed_at=
@@ -51,18 +73,13 @@ def hourly_stats(readings: DataFrame, processed_at: Column | None = None) -> Dat
 
 def daily_stats(readings: DataFrame) -> DataFrame:
     """One row per UTC day of event time and sensor series, over all the day's readings."""
-    return (
-        readings.groupBy(F.to_date("event_time").alias("day"), *SERIES_KEYS)
-        .agg(*_moments())
-    )
+    return timed_groups(readings, [F.to_date("event_time").alias("day"), *SERIES_KEYS], _moments())
 
 
 def minutely_stats(readings: DataFrame) -> DataFrame:
     """Per-minute statistics by type and location, labelled ``yyyy-MM-dd HH:mm`` (UTC)."""
-    return (
-        readings.groupBy(F.date_format("event_time", "yyyy-MM-dd HH:mm").alias("minute"), "sensor_type", "location")
-        .agg(*_moments())
-    )
+    minute = F.date_format("event_time", "yyyy-MM-dd HH:mm").alias("minute")
+    return timed_groups(readings, [minute, "sensor_type", "location"], _moments())
 
 
 def hourly_stats_with_band_counts(readings: DataFrame, bands: DataFrame) -> DataFrame:
@@ -80,9 +97,10 @@ def hourly_stats_with_band_counts(readings: DataFrame, bands: DataFrame) -> Data
     finite = v.isNotNull() & ~F.isnan(v)
     low = F.sum(F.when(finite & (v < F.col("normal_min")), 1).otherwise(0)).cast("bigint")
     high = F.sum(F.when(finite & (v > F.col("normal_max")), 1).otherwise(0)).cast("bigint")
-    out = joined.groupBy(F.window("event_time", "1 hour").alias("w"), *SERIES_KEYS).agg(
-        *_moments(), low.alias("low_count"), high.alias("high_count"))
-    return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *SERIES_KEYS,
+    width = codec.duration_micros("1 hour")
+    start = codec.bucket_start(F.col("event_time"), width).alias("window_start")
+    out = timed_groups(joined, [start, *SERIES_KEYS], [*_moments(), low.alias("low_count"), high.alias("high_count")])
+    return out.select("window_start", _window_end("window_start", width), *SERIES_KEYS,
                       "avg_value", "min_value", "max_value", "stddev_value", "reading_count",
                       "low_count", "high_count")
 
@@ -102,16 +120,17 @@ def partial_moments(readings: DataFrame, window: str = "1 hour", keys: list[str]
     """Per-window-and-key partials of one batch of readings."""
     keys = SERIES_KEYS if keys is None else keys
     v = F.col("value")
-    out = readings.groupBy(F.window("event_time", window).alias("w"), *keys).agg(
+    width = codec.duration_micros(window)
+    start = codec.bucket_start(F.col("event_time"), width).alias("window_start")
+    out = timed_groups(readings, [start, *keys], [
         F.count(F.lit(1)).alias("rows"),
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
         (F.var_pop(v) * F.count(v)).alias("m2"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
-    )
-    return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys,
-                      *PARTIAL_COLUMNS)
+    ])
+    return out.select("window_start", _window_end("window_start", width), *keys, *PARTIAL_COLUMNS)
 
 
 def combine_partials(partials: DataFrame, keys: list[str], extra_aggs: list[Column] | None = None) -> DataFrame:

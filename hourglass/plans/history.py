@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.operators import readings as rd
-from hourglass.operators.stats import SERIES_KEYS
+from hourglass.functions.codec import hour_start
+from hourglass.operators.stats import SERIES_KEYS, timed_groups
 from hourglass.session import ensure_utc
 from hourglass.sources import tables
 
@@ -20,8 +21,9 @@ def replace_losses(envelope: DataFrame) -> DataFrame:
     """
     r = rd.series_readings(envelope)
     keyed = r.where(F.col("sensor_id").isNotNull() & F.col("sensor_type").isNotNull() & F.col("location").isNotNull())
-    per_batch = keyed.groupBy(F.window("event_time", "1 hour").start.alias("window_start"), *SERIES_KEYS,
-                              F.to_date("broker_timestamp").alias("batch_date")).agg(F.count(F.lit(1)).alias("n"))
+    per_batch = timed_groups(keyed, [hour_start(F.col("event_time")).alias("window_start"), *SERIES_KEYS,
+                                     F.to_date("broker_timestamp").alias("batch_date")],
+                             [F.count(F.lit(1)).alias("n")])
     folded = per_batch.groupBy("window_start", *SERIES_KEYS).agg(
         F.count(F.lit(1)).alias("batch_count"),
         F.sum("n").cast("bigint").alias("total_count"),
