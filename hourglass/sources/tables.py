@@ -10,9 +10,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Restore parallelism for an input read in fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by one task, which would
+    then decode every payload alone.  Such inputs are hash-spread on ``keys``
+    over all cores before the expensive per-row work; inputs that already
+    arrive in enough splits (any large table) are left untouched, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Broker envelope of the reading stream: topic, partition, offset, timestamp, key, value."""
-    return read_table(spark, folder, "sensor_messages")
+    return spread(read_table(spark, folder, "sensor_messages"), "partition", "offset")
 
 
 def type_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +43,8 @@ def hourly_stats_base(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "cluster_snapshots")
+    return spread(read_table(spark, folder, "cluster_snapshots"), "snapshot_id")
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "text_lines")
+    return spread(read_table(spark, folder, "text_lines"), "line_id")
