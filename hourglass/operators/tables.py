@@ -74,14 +74,15 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str) -> No
 
     ``insertInto`` matches columns by position and the table keeps its
     partition columns last, so the rows are projected onto the table's own
-    column order first.  Rows are spread by partition and hour so one hot
-    sensor type does not land in a single writer task.
+    column order first.  A rebalance on the partition columns lets adaptive
+    execution write about one file per partition, coalescing small
+    partitions and splitting a hot one over several writers.
     """
     target_cols = spark.table(table).columns
     if "window_date" not in rows.columns:
         rows = with_window_date(rows)
     (rows.select(*target_cols)
-     .repartition("window_date", "sensor_type", "window_start")
+     .hint("rebalance", *PARTITION_COLUMNS)
      .write.insertInto(table, overwrite=True))
     spark.catalog.refreshTable(table)
 

@@ -24,7 +24,7 @@ def write_alert_files(alerts: DataFrame, out_dir: str, batch_id: int,
         F.substring("detectedAt", 1, 10).alias("dt"),
         F.lit(batch_id).cast("bigint").alias("batch"),
     )
-    (lines.write.mode("overwrite")
+    (lines.hint("rebalance", "dt", "batch").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("dt", "batch")

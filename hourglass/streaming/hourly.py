@@ -47,7 +47,9 @@ def _wall_clock():
 
 
 def _write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Idempotent write: replaces exactly the partitions present in ``df``, about one file each."""
+    (df.hint("rebalance", *partition_by)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
