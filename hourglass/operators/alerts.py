@@ -38,17 +38,19 @@ def alert_id(topic: Column, partition: Column, offset: Column) -> Column:
 
 
 def build_alerts(anomalies: DataFrame, detected_at: Column | None = None,
-                 keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+                 keep: tuple[str, ...] = ("partition", "offset"), random_ids: bool = False) -> DataFrame:
     """Alert records (camelCase columns) for out-of-band readings, keeping message coordinates.
 
     ``detected_at`` is the detection clock (default: the query's current
-    time), written as ISO-8601 text.
+    time), written as ISO-8601 text.  Ids identify the message, so a replay
+    reproduces them; ``random_ids`` gives a fresh random UUID per alert instead.
     """
     clock = F.current_timestamp() if detected_at is None else detected_at
     low = F.col("value") < F.col("normal_min")
+    ident = F.expr("uuid()") if random_ids else alert_id(F.col("topic"), F.col("partition"), F.col("offset"))
     return anomalies.select(
         *keep,
-        alert_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("alertId"),
+        ident.alias("alertId"),
         F.col("sensor_id").alias("sensorId"),
         F.col("sensor_type").alias("sensorType"),
         F.col("location"),
