@@ -84,7 +84,7 @@ def _accumulate(spark: SparkSession, readings: DataFrame, table: str, state_dir:
     if pairs:
         touched = spark.createDataFrame(pairs, "window_date date, sensor_type string")
         days = sorted({d for d, _ in pairs})
-        stored = read_partials(spark, state_dir).where(F.col("window_date").isin(days))
+        stored = read_partials(spark, state_dir, days)
         relevant = stored.alias("p").join(
             F.broadcast(touched).alias("t"),
             (F.col("p.window_date") == F.col("t.window_date")) & F.col("p.sensor_type").eqNullSafe(F.col("t.sensor_type")),
@@ -93,8 +93,17 @@ def _accumulate(spark: SparkSession, readings: DataFrame, table: str, state_dir:
     return int(metrics["groups"])
 
 
-def read_partials(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/{PARTIALS}")
+def read_partials(spark: SparkSession, state_dir: str, days: list | None = None) -> DataFrame:
+    """Stored partials, optionally of some days only.
+
+    Naming the day folders means only they are listed, so the cost of a
+    batch does not grow with the number of days and batches already stored.
+    """
+    root = f"{state_dir}/{PARTIALS}"
+    if days is None:
+        return spark.read.parquet(root)
+    paths = [f"{root}/window_date={d.isoformat()}" for d in days]
+    return spark.read.option("basePath", root).parquet(*paths)
 
 
 def read_loads(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -124,24 +133,22 @@ def batch_writer(table: str, mode: str = "accumulate", state_dir: str | None = N
         raise ValueError("accumulate mode needs a state_dir for its partials")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            log.info("batch %s: no data", batch_id)
+            return
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            summary = batch.agg(F.count(F.lit(1)).alias("n"), F.min(F.to_date("timestamp")).alias("d")).first()
-            if summary["n"] == 0:
-                log.info("batch %s: no data", batch_id)
-                return
-            log.info("batch %s: %s records", batch_id, summary["n"])
-            processed_at = clock()
-            readings = rd.series_readings(batch)
-            if mode == "replace":
-                tbl.upsert_replace(spark, stats.hourly_stats(readings, processed_at), table)
-            else:
-                groups = _accumulate(spark, readings, table, state_dir, batch_id, processed_at)
-                _record_load(spark, summary["n"], summary["d"], groups, state_dir, batch_id, processed_at)
-            log.info("batch %s: merged into %s", batch_id, table)
-        finally:
-            batch.unpersist()
+        processed_at = clock()
+        # The batch is read once; its size and date are observed on the way.
+        seen = Observation(f"batch-{batch_id}")
+        observed = batch.observe(seen, F.count(F.lit(1)).alias("n"), F.min(F.to_date("timestamp")).alias("d"))
+        readings = rd.series_readings(observed)
+        if mode == "replace":
+            tbl.upsert_replace(spark, stats.hourly_stats(readings, processed_at), table)
+        else:
+            groups = _accumulate(spark, readings, table, state_dir, batch_id, processed_at)
+            summary = seen.get
+            _record_load(spark, summary["n"], summary["d"], groups, state_dir, batch_id, processed_at)
+        log.info("batch %s: merged into %s", batch_id, table)
 
     return process
 
