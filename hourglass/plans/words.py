@@ -18,8 +18,8 @@ def word_count_job(spark: SparkSession, folder: str, out_dir: str | None = None,
     """The batch word count: count words, save them (most frequent first), report lines, top words, totals.
 
     The line count is observed during the counting scan rather than by a
-    separate pass; the counts are persisted once and reused by the save, the
-    report and the returned result.
+    separate pass; the counts are persisted while the save and the report
+    reuse them, and released before returning, so the session keeps no cache.
     """
     out_dir = out_dir or scratch_dir(spark, "word-counts")
     lines_seen = Observation("lines")
@@ -30,6 +30,7 @@ def word_count_job(spark: SparkSession, folder: str, out_dir: str | None = None,
     log.info("input lines: %s", lines_seen.get.get("lines"))
     log.info("top %d words: %s", show, [tuple(r) for r in wd.top_words(counts, show).collect()])
     log.info("total words: %s, distinct words: %s", totals["total_words"], totals["distinct_words"])
+    counts.unpersist()
     return counts
 
 
