@@ -76,3 +76,23 @@ def test_top_alerting_sensors_brute_force(spark):
         c[1 if t == "LOW" else 2] += 1
     want = sorted(counts.items(), key=lambda kv: (-kv[1][0], kv[0]))[:10]
     assert got == [(i + 1, s, *c) for i, (s, c) in enumerate(want)]
+
+
+def test_alert_files_replay_is_idempotent(spark):
+    from hourglass.session import scratch_dir
+    from hourglass.sources import sinks
+
+    payloads = [reading(sensor_id=f"TEMP-{i}", sensor_type="temperature", location="factory-A", value="36.0")
+                for i in range(5)]
+    alerts = al.alerts_from_strict(rd.accepted(rd.strict_decode(envelope(spark, payloads))), _bands(spark))
+    out = scratch_dir(spark, "alert-files-test")
+    sinks.write_alert_files(alerts, out, batch_id=3)
+    sinks.write_alert_files(alerts, out, batch_id=3)   # replay of the same micro-batch
+    sinks.write_alert_files(alerts.limit(2), out, batch_id=4, max_records_per_file=1)
+    lines = sinks.read_alert_files(spark, out)
+    assert lines.where("batch = 3").count() == 5
+    assert lines.where("batch = 4").select("file").distinct().count() == 2
+    day = lines.select("dt").distinct().collect()
+    assert len(day) == 1 and len(day[0].dt) == 10
+    back = lines.select(F.from_json("value", "sensorId string, alertType string").alias("a")).select("a.*")
+    assert back.where("alertType = 'HIGH'").count() == 7
