@@ -62,8 +62,8 @@ def with_window_date(stats: DataFrame) -> DataFrame:
 
 
 def save_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None) -> None:
-    """Save a DataFrame as a new external Parquet table."""
-    writer = df.write.mode("overwrite").option("path", location)
+    """Save a DataFrame as a new external Parquet table; an existing table or folder is never replaced."""
+    writer = df.write.mode("errorifexists").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format("parquet").saveAsTable(name)

@@ -55,5 +55,5 @@ def app_last_seen(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write rejected documents and records (with their raw text) to a quarantine folder; list them."""
     out_dir = out_dir or scratch_dir(spark, "snapshot-quarantine")
-    sn.quarantine(_snapshots(spark, folder)).write.mode("overwrite").parquet(out_dir)
+    sn.quarantine(_snapshots(spark, folder)).write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir).select("snapshot_id", "item_kind", "item_index", "reason")

@@ -27,7 +27,7 @@ def parse_readings_strict(spark: SparkSession, folder: str, reject_dir: str | No
     ensure_utc(spark)
     strict = rd.strict_decode(tables.sensor_messages(spark, folder), keep=("topic", "partition", "offset"))
     reject_dir = reject_dir or scratch_dir(spark, "strict-rejects")
-    rd.rejected(strict).write.mode("overwrite").parquet(reject_dir)
+    rd.rejected(strict).write.mode("errorifexists").parquet(reject_dir)
     return rd.accepted(strict).select(
         "sensor_id", "sensor_type", "location", "value", "unit", "timestamp", "partition", "offset")
 

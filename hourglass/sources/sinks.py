@@ -43,7 +43,7 @@ def write_word_counts(counts: DataFrame, out_dir: str) -> None:
     The range-partitioned sort keeps the order across part files.
     """
     (counts.orderBy(F.desc("count"), F.asc("word"))
-     .write.mode("overwrite").option("header", "true").csv(out_dir))
+     .write.mode("errorifexists").option("header", "true").csv(out_dir))
 
 
 def write_envelope_files(messages: DataFrame, out_dir: str) -> None:

@@ -37,6 +37,6 @@ def subscribe_latest(spark: SparkSession, landing_dir: str, group_dir: str) -> D
         start = spark.read.parquet(marker)
     except AnalysisException:
         landed = spark.read.schema(ENVELOPE).parquet(landing_dir)
-        end_offsets(landed).write.mode("overwrite").parquet(marker)
+        end_offsets(landed).write.mode("errorifexists").parquet(marker)
         start = spark.read.parquet(marker)
     return from_latest(envelope_file_stream(spark, landing_dir), start)

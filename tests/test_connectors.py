@@ -2,6 +2,7 @@ from hourglass.sources import connectors
 
 
 def test_iceberg_catalog_settings():
+    # Catalog address and credentials are made up for the test.
     conf = connectors.iceberg_catalog("lake", "jdbc:postgresql://db:5432/catalog", "s3a://bucket/warehouse", "u", "p")
     assert conf["spark.sql.catalog.lake"] == "org.apache.iceberg.spark.SparkCatalog"
     assert conf["spark.sql.catalog.lake.uri"].startswith("jdbc:")
