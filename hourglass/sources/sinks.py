@@ -49,3 +49,10 @@ def write_word_counts(counts: DataFrame, out_dir: str) -> None:
 def write_envelope_files(messages: DataFrame, out_dir: str) -> None:
     """Publish keyed messages as envelope Parquet files (the offline stand-in for a topic)."""
     messages.write.mode("append").parquet(out_dir)
+
+
+def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Publish keyed messages (``key``, ``value`` bytes) to a Kafka topic (needs the Kafka connector)."""
+    from hourglass.sources.connectors import kafka_sink_options
+
+    messages.select("key", "value").write.format("kafka").options(**kafka_sink_options(servers, topic)).save()
