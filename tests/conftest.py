@@ -28,15 +28,19 @@ def sf01():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf01):
+def duck_over(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf01}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf01):
+    return duck_over(sf01)
+
+
 def _norm(v):
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None) if v.utcoffset().total_seconds() == 0 else v

@@ -4,7 +4,7 @@ import pytest
 
 from hourglass.plans import alerting, clusters, history, messages, readings, tables, words
 from hourglass.plans.sql import statement
-from tests.conftest import rows_match
+from tests.conftest import data_dir, duck_over, rows_match
 
 JOBS = {
     "parse_readings": readings.parse_readings,
@@ -57,3 +57,12 @@ def test_job_matches_reference_sql(spark, sf01, duck, name):
     got = JOBS[name](spark, sf01)
     want = duck.execute(statement(name)).fetchall()
     rows_match([tuple(r) for r in got.collect()], want)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql_on_odd_rows(spark, name):
+    """The same comparison on small tables with nulls, repeated rows and repeated keys."""
+    folder = data_dir("odd")
+    got = JOBS[name](spark, folder)
+    want = duck_over(folder).execute(statement(name)).fetchall()
+    rows_match([tuple(r) for r in got.collect()], want)
