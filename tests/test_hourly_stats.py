@@ -26,3 +26,12 @@ def test_parse_readings_matches_sql(spark, sf01, duck):
 def test_processed_at_is_one_run_time(spark, sf01):
     df = R.hourly_stats(spark, sf01)
     assert df.select(F.countDistinct("processed_at")).first()[0] == 1
+
+
+def test_hourly_stats_matches_sql_on_odd_rows(spark):
+    from tests.conftest import data_dir, duck_over
+
+    folder = data_dir("odd")
+    got = R.hourly_stats(spark, folder).select(*STAT_COLS).collect()
+    want = duck_over(folder).execute(statement("hourly_stats")).fetchall()
+    rows_match([tuple(r) for r in got], want, key_len=5)
