@@ -19,18 +19,16 @@ from pyspark.sql import functions as F
 
 from hourglass.schemas import READING_FIELDS, READING_STRING_FIELDS
 
-_CORRUPT = "_corrupt_record"
-
 # ISO-8601 date-time with an optional 1-6 digit fraction and a Z or +HH:MM zone.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 # A decimal number written as text, as accepted inside a quoted value.
-DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _NUMERIC_VARIANT_PATTERN = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
 
 _LENIENT_SCHEMA = (
     "sensor_id string, sensor_type string, location string, value double, unit string, timestamp string"
 )
-_VARIANT_SCHEMA = ", ".join(f"{f} variant" for f in READING_FIELDS) + f", {_CORRUPT} string"
+_VARIANT_SCHEMA = ", ".join(f"{f} variant" for f in READING_FIELDS)
 
 
 def utf8(col: str | Column) -> Column:
@@ -38,7 +36,23 @@ def utf8(col: str | Column) -> Column:
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
-def lenient_reading(text: Column) -> Column:
+def json_object(text: Column, schema: str) -> Column:
+    """The one JSON object that ``text`` consists of, or null.
+
+    Spark's parser stops behind the first value, so the text is read as the
+    only element of a list: anything that follows the object then breaks it.
+    """
+    listed = F.from_json(F.when(text.rlike(r"\}\s*\z"), F.concat(F.lit("["), text, F.lit("]"))), f"array<struct<{schema}>>")
+    # The list becomes a lambda's argument so that it is parsed once.
+    return F.get(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
+
+
+def untyped_reading(text: Column) -> Column:
+    """The payload's fields by declared type, before ``lenient_reading`` checks the value."""
+    return json_object(text, _LENIENT_SCHEMA)
+
+
+def lenient_reading(parsed: Column, text: Column) -> Column:
     """Struct of the six reading fields; anything unreadable becomes null.
 
     A JSON number or the bare token NaN gives a double, a quoted value gives
@@ -46,10 +60,9 @@ def lenient_reading(text: Column) -> Column:
     into doubles, so the rare non-finite result is re-checked against the
     field's JSON type; the second parse runs only for those rows.
     """
-    parsed = F.from_json(text, _LENIENT_SCHEMA)
     raw_value = parsed.getField("value")
     non_finite = F.isnan(raw_value) | (F.abs(raw_value) == F.lit(float("inf")))
-    as_variant = F.from_json(text, f"value variant, {_CORRUPT} string").getField("value")
+    as_variant = json_object(text, "value variant").getField("value")
     value = F.when(non_finite & variant_is_string(as_variant), F.lit(None).cast("double")).otherwise(raw_value)
     return F.struct(*[(value if f == "value" else parsed.getField(f)).alias(f) for f in READING_FIELDS])
 
@@ -60,12 +73,12 @@ def _variant_type(v: Column) -> Column:
 
 def typed_payload(text: Column) -> Column:
     """Parse a payload keeping each field's JSON type (fields are VARIANT)."""
-    return F.from_json(text, _VARIANT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    return json_object(text, _VARIANT_SCHEMA)
 
 
 def is_json_object(text: Column, typed: Column) -> Column:
     """True when the payload text is a readable JSON object."""
-    return text.isNotNull() & typed.isNotNull() & typed.getField(_CORRUPT).isNull()
+    return text.isNotNull() & typed.isNotNull()
 
 
 def variant_text(v: Column) -> Column:

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hourglass.functions import codec
-from hourglass.operators.dims import bounded_broadcast
 from hourglass.schemas import ALERT_COLUMNS
 
 
 def threshold_lookup(readings: DataFrame, bands: DataFrame) -> DataFrame:
     """Attach normal_min / normal_max by exact sensor_type; readings of other types are dropped."""
-    b = bounded_broadcast(bands.select("sensor_type", "normal_min", "normal_max"))
+    b = bands.select("sensor_type", "normal_min", "normal_max")
     return readings.join(b, "sensor_type", "inner").select(*readings.columns, "normal_min", "normal_max")
 
 
@@ -110,7 +109,7 @@ def top_alerting_sensors(alerts: DataFrame, k: int = 10) -> DataFrame:
 
 def unknown_type_readings(strict_accepted: DataFrame, bands: DataFrame) -> DataFrame:
     """Readings whose sensor_type text has no band, by type: count and distinct sensors."""
-    b = bounded_broadcast(bands.select("sensor_type"))
+    b = bands.select("sensor_type")
     return (strict_accepted.join(b, "sensor_type", "left_anti")
             .groupBy("sensor_type")
             .agg(F.count(F.lit(1)).alias("reading_count"), F.countDistinct("sensor_id").alias("sensor_count")))
@@ -123,7 +122,7 @@ def unit_mismatches(looked_up: DataFrame, bands: DataFrame) -> DataFrame:
     sees one row per pair rather than one per reading.
     """
     per_unit = looked_up.groupBy("sensor_type", "unit").agg(F.count(F.lit(1)).alias("reading_count"))
-    b = bounded_broadcast(bands.select("sensor_type", F.col("unit").alias("expected_unit")))
+    b = bands.select("sensor_type", F.col("unit").alias("expected_unit"))
     return (per_unit.join(b, "sensor_type", "inner")
             .where(F.col("unit") != F.col("expected_unit"))
             .select("sensor_type", "unit", "expected_unit", "reading_count"))

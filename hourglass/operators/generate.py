@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hourglass.functions import codec
 from hourglass.functions.draws import pick_index, uniform
-from hourglass.operators.dims import bounded_broadcast
 from hourglass.operators.ranking import ranked
 
 # Shares of values inside the normal band, below it and above it.
@@ -50,7 +49,7 @@ def generate_readings(spark: SparkSession, roster: DataFrame, bands: DataFrame,
         pick_index(uniform(seed, i, 0), F.lit(size)).alias("_idx"),
         uniform(seed, i, 1).alias("_kind"),
         uniform(seed, i, 2).alias("_u"),
-    ).join(bounded_broadcast(indexed), "_idx")
+    ).join(indexed, "_idx")
 
     def cents(c: str):
         return F.round(F.col(c) * 100).cast("bigint")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hourglass.functions import codec
 from hourglass.operators import readings as rd
-from hourglass.operators.dims import bounded_broadcast
 
 
 def topic_end_offsets(envelope: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def message_quality_hourly(envelope: DataFrame) -> DataFrame:
     """
     text = codec.utf8("value")
     staged = envelope.select("partition", "timestamp", text.alias("payload"),
-                             codec.typed_payload(text).alias("_p"))
+                             F.explode(F.array(codec.typed_payload(text))).alias("_p"))
     p = F.col("_p")
     v = p.getField("value")
     readable = codec.is_json_object(F.col("payload"), p)
@@ -78,21 +77,9 @@ def count_if(flag: str):
 
 
 def duplicate_payloads(envelope: DataFrame) -> DataFrame:
-    """(key, value) byte pairs seen more than once: copies and distinct (partition, offset) pairs.
-
-    Two phases keep the shuffle small: messages are first grouped by SHA-256
-    digests of key and value (64 bytes per message instead of the payload),
-    and only messages whose digests repeat are grouped again on their exact
-    bytes, so the result stays exact even under a digest collision.
-    """
-    nonempty = envelope.where(F.col("value").isNotNull() & (F.octet_length("value") > 0)).select(
-        "key", "value", "partition", "offset",
-        F.sha2("key", 256).alias("_hk"), F.sha2("value", 256).alias("_hv"))
-    repeated = (nonempty.groupBy("_hk", "_hv").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= 2).select("_hk", "_hv"))
-    candidates = nonempty.join(repeated, [nonempty["_hk"].eqNullSafe(repeated["_hk"]),
-                                          nonempty["_hv"] == repeated["_hv"]], "left_semi")
-    groups = candidates.groupBy("key", "value").agg(
+    """(key, value) byte pairs seen more than once: copies and distinct (partition, offset) pairs."""
+    nonempty = envelope.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
+    groups = nonempty.groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("partition", "offset").alias("distinct_offsets"),
     )
@@ -143,8 +130,8 @@ def roster_mismatches(envelope: DataFrame, roster: DataFrame) -> DataFrame:
     r = rd.decode_readings(envelope, keep=())
     per_text = r.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id", "sensor_type", "location").agg(
         F.count(F.lit(1)).alias("n"))
-    reg = bounded_broadcast(roster.select("sensor_id", F.col("sensor_type").alias("reg_type"),
-                                          F.col("location").alias("reg_location")))
+    reg = roster.select("sensor_id", F.col("sensor_type").alias("reg_type"),
+                                          F.col("location").alias("reg_location"))
     j = per_text.join(reg, "sensor_id", "inner")
     type_bad = F.col("sensor_type").isNull() | (F.col("sensor_type") != F.col("reg_type"))
     loc_bad = ~F.col("location").eqNullSafe(F.col("reg_location"))
@@ -175,6 +162,4 @@ def keyed_messages(readings: DataFrame) -> DataFrame:
 
 def object_readings(envelope: DataFrame) -> DataFrame:
     """Lenient readings of the messages whose payload is a JSON object."""
-    text = codec.utf8("value")
-    flagged = envelope.withColumn("_obj", codec.is_json_object(text, codec.typed_payload(text)))
-    return rd.decode_readings(flagged.where("_obj"), keep=())
+    return rd.decode_readings(envelope, keep=(), objects_only=True)

@@ -9,18 +9,22 @@ from hourglass.functions import codec
 from hourglass.schemas import READING_FIELDS, READING_STRING_FIELDS
 
 
-def decode_readings(envelope: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+def decode_readings(envelope: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset"),
+                    objects_only: bool = False) -> DataFrame:
     """Lenient decode: one row per message with the six reading fields and broker time.
 
     Broken, empty or null payloads give six nulls; a quoted, null or missing
     value gives a null value; the texts are kept exactly as written.
+    With ``objects_only``, messages that are not one JSON object are left out.
     """
-    r = codec.lenient_reading(codec.utf8("value")).alias("r")
-    return envelope.select(
-        *[F.col(c) for c in keep],
-        r,
-        F.col("timestamp").alias("broker_timestamp"),
-    ).select(*keep, *[F.col(f"r.{f}").alias(f) for f in READING_FIELDS], "broker_timestamp")
+    # The single-element explode is an optimizer barrier: later filters on the
+    # fields are not pushed below it, where each would parse the payload again.
+    staged = envelope.select(*keep, codec.utf8("value").alias("_text"), F.col("timestamp").alias("broker_timestamp"))
+    staged = staged.select("*", F.explode(F.array(codec.untyped_reading(F.col("_text")))).alias("_p"))
+    if objects_only:
+        staged = staged.where(F.col("_p").isNotNull())
+    reading = codec.lenient_reading(F.col("_p"), F.col("_text")).alias("r")
+    return staged.select(*keep, reading, "broker_timestamp").select(*keep, *[F.col(f"r.{f}").alias(f) for f in READING_FIELDS], "broker_timestamp")
 
 
 def with_event_time(readings: DataFrame, text_col: str = "timestamp", out: str = "event_time") -> DataFrame:

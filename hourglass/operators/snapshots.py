@@ -13,19 +13,48 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourglass.schemas import APP_COLUMNS, CLUSTER_STATUS, WORKER_FIELDS
 
-_CORRUPT = "_corrupt_record"
+
+def _is_object(value):
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+
+
+def _typed_items(items, schema: T.StructType):
+    """Each element of a list by its fields; an element that is no object is null."""
+    return F.transform(items, lambda item: F.when(_is_object(item), _typed(item, schema)))
+
+
+def _typed(value, schema: T.StructType):
+    """The fields of a JSON object, each converted by itself: what does not fit its type is null and costs no other field."""
+    fields = []
+    for field in schema.fields:
+        path = f"$.{field.name}"
+        if isinstance(field.dataType, T.ArrayType):
+            items, element = F.try_variant_get(value, path, "array<variant>"), field.dataType.elementType
+            typed = _typed_items(items, element)
+        else:
+            typed = F.try_variant_get(value, path, field.dataType.simpleString())
+        fields.append(typed.alias(field.name))
+    return F.struct(*fields)
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed status struct) and ``is_object`` to each snapshot row."""
-    doc = F.from_json("body", CLUSTER_STATUS, {"columnNameOfCorruptRecord": _CORRUPT})
-    parsed = snapshots.withColumn("doc", doc)
-    ok = (F.col("body").isNotNull() & F.ltrim(F.col("body")).startswith("{")
-          & F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull())
-    return parsed.withColumn("is_object", ok)
+    """Add ``doc`` (the status document's typed fields) and ``is_object`` to each snapshot row.
+
+    The body is read as the only element of a list, which anything behind the
+    document breaks.  The explode of one element keeps later filters above it,
+    so each body is parsed once.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    parsed = snapshots.select("*", F.explode(F.array(listed)).alias("_list"))
+    document = F.when(F.size("_list") == 1, F.get("_list", F.lit(0)))
+    parsed = parsed.select(*snapshots.columns, F.explode(F.array(document)).alias("_document"))
+    doc = F.when(_is_object(F.col("_document")), _typed(F.col("_document"), CLUSTER_STATUS))
+    parsed = parsed.select(*snapshots.columns, F.explode(F.array(doc)).alias("doc"))
+    return parsed.withColumn("is_object", F.col("doc").isNotNull())
 
 
 def accepted_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -76,17 +105,20 @@ def worker_state_counts(snapshots: DataFrame) -> DataFrame:
 
 
 def _app_elements(snapshots: DataFrame, include_completed: bool) -> DataFrame:
-    d = accepted_snapshots(snapshots)
+    """Entries of the active and then the completed list, which are joined inside each row."""
     lists = [("activeapps", 0, "RUNNING", "active_app")]
     if include_completed:
         lists.append(("completedapps", 1, "FINISHED", "completed_app"))
-    parts = [
-        d.select("snapshot_id", "master_url", "polled_at", F.lit(rank).alias("list_rank"),
-                 F.lit(default_state).alias("default_state"), F.lit(kind).alias("item_kind"),
-                 F.posexplode(f"doc.{name}").alias("item_index", "a"))
-        for name, rank, default_state, kind in lists
-    ]
-    return reduce(DataFrame.unionByName, parts)
+
+    def described(rank: int, default_state: str, kind: str):
+        return lambda app, index: F.struct(
+            F.lit(rank).alias("list_rank"), F.lit(default_state).alias("default_state"), F.lit(kind).alias("item_kind"),
+            index.alias("item_index"), app.alias("a"))
+
+    entries = [F.transform(f"doc.{name}", described(*rest)) for name, *rest in lists]
+    found = F.flatten(F.filter(F.array(*entries), lambda entry: entry.isNotNull()))
+    return (accepted_snapshots(snapshots).select("snapshot_id", "master_url", "polled_at", F.explode(found).alias("e"))
+            .select("snapshot_id", "master_url", "polled_at", "e.*"))
 
 
 def _app_row(default_state: str = "default_state"):

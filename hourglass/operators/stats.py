@@ -89,9 +89,7 @@ def hourly_stats_with_band_counts(readings: DataFrame, bands: DataFrame) -> Data
     (bands are a small dimension, broadcast); null and NaN values count in
     neither direction and types without a band get zeros.
     """
-    from hourglass.operators.dims import bounded_broadcast
-
-    b = bounded_broadcast(bands.select("sensor_type", "normal_min", "normal_max"))
+    b = bands.select("sensor_type", "normal_min", "normal_max")
     joined = readings.join(b, "sensor_type", "left")
     v = F.col("value")
     finite = v.isNotNull() & ~F.isnan(v)

@@ -21,12 +21,14 @@ def parse_readings(spark: SparkSession, folder: str, keep: tuple[str, ...] = ())
 def parse_readings_strict(spark: SparkSession, folder: str, reject_dir: str | None = None) -> DataFrame:
     """Accepted strict readings with partition and offset; rejects go to a reject folder.
 
-    The decode is persisted once so that writing the rejects and returning the
-    accepted rows read the messages only once.
+    The decoded messages are written once, and both results are read from there.
     """
     ensure_utc(spark)
     strict = rd.strict_decode(tables.sensor_messages(spark, folder), keep=("topic", "partition", "offset"))
-    reject_dir = reject_dir or scratch_dir(spark, "strict-rejects")
+    decoded_dir, reject_dir = scratch_dir(spark, "strict-decoded"), reject_dir or scratch_dir(spark, "strict-rejects")
+    raw = F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
+    strict.withColumn("payload", raw).write.parquet(decoded_dir)
+    strict = spark.read.schema(strict.schema).parquet(decoded_dir)
     rd.rejected(strict).write.mode("errorifexists").parquet(reject_dir)
     return rd.accepted(strict).select(
         "sensor_id", "sensor_type", "location", "value", "unit", "timestamp", "partition", "offset")

@@ -17,20 +17,21 @@ log = logging.getLogger(__name__)
 def word_count_job(spark: SparkSession, folder: str, out_dir: str | None = None, show: int = 20) -> DataFrame:
     """The batch word count: count words, save them (most frequent first), report lines, top words, totals.
 
-    The line count is observed during the counting scan rather than by a
-    separate pass; the counts are persisted while the save and the report
-    reuse them, and released before returning, so the session keeps no cache.
+    Lines are counted while they are read for the word counts.  These are
+    written once; the save, the report and the result all read them from there.
     """
     out_dir = out_dir or scratch_dir(spark, "word-counts")
     lines_seen = Observation("lines")
     lines = tables.text_lines(spark, folder).observe(lines_seen, F.count(F.lit(1)).alias("lines"))
-    counts = wd.word_counts(lines).persist()
+    counted = wd.word_counts(lines)
+    counts_dir = scratch_dir(spark, "counted-words")
+    counted.write.parquet(counts_dir)
+    counts = spark.read.schema(counted.schema).parquet(counts_dir)
     sinks.write_word_counts(counts, out_dir)
     totals = wd.word_totals(counts).first()
     log.info("input lines: %s", lines_seen.get.get("lines"))
     log.info("top %d words: %s", show, [tuple(r) for r in wd.top_words(counts, show).collect()])
     log.info("total words: %s, distinct words: %s", totals["total_words"], totals["distinct_words"])
-    counts.unpersist()
     return counts
 
 

@@ -87,7 +87,6 @@ CLUSTER_STATUS = T.StructType(
         T.StructField("workers", T.ArrayType(_WORKER)),
         T.StructField("activeapps", T.ArrayType(_APP)),
         T.StructField("completedapps", T.ArrayType(_APP)),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 WORKER_FIELDS = [f.name for f in _WORKER.fields]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.schemas import ENVELOPE
+
 from hourglass.operators.alerts import alert_json
 
 # About 1 MiB of alert lines (~300 bytes each): files roll by row count, the
@@ -46,9 +49,26 @@ def write_word_counts(counts: DataFrame, out_dir: str) -> None:
      .write.mode("errorifexists").option("header", "true").csv(out_dir))
 
 
-def write_envelope_files(messages: DataFrame, out_dir: str) -> None:
-    """Publish keyed messages as envelope Parquet files (the offline stand-in for a topic)."""
-    messages.write.mode("append").parquet(out_dir)
+def write_envelope_files(messages: DataFrame, out_dir: str, topic: str = "readings", partitions: int = 12) -> None:
+    """Publish keyed messages as envelope Parquet files (the offline stand-in for a topic).
+
+    Messages of one key share a partition.  Offsets continue behind those that
+    the folder holds, with gaps.
+    """
+    spark = messages.sparkSession
+    try:
+        last = spark.read.schema(ENVELOPE).parquet(out_dir).agg(F.max("offset")).first()[0]
+    except AnalysisException:  # nothing is published there yet
+        last = None
+    first = 0 if last is None else last + 1
+    messages.select(
+        F.lit(topic).alias("topic"),
+        F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(partitions)).cast("int").alias("partition"),
+        (F.monotonically_increasing_id() + first).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        "key",
+        "value",
+    ).write.mode("append").parquet(out_dir)
 
 
 def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:

@@ -3,13 +3,10 @@ from collections import Counter
 from hourglass.operators import words as wd
 from hourglass.plans import words as jobs
 
-# The eight demonstration lines of the original word count job.
-DEMO = [
-    "Hello Spark", "Hello World", "Apache Spark is a unified analytics engine",
-    "Spark is fast and general-purpose", "Hello Apache Spark",
-    "Spark provides high-level APIs in Java, Scala, Python and R", "Spark SQL is a Spark module for structured data processing",
-    "Spark Streaming enables scalable stream processing",
-]
+# Lines made up for these tests: words that recur in other case, with punctuation, and once each.
+LINES = ["one fish two fish", "Red FISH, blue fish", "one", "a b a-b a", "Two two, TWO"]
+# Counted by hand.
+COUNTED = {"fish": 3, "two": 3, "one": 2, "a": 2, "fish,": 1, "red": 1, "blue": 1, "b": 1, "a-b": 1, "two,": 1}
 
 
 def _lines(spark, texts):
@@ -25,10 +22,14 @@ def test_whitespace_and_case(spark):
     assert got == {"ab": 2, "ab,": 1, "a": 1, "b c": 1, "x": 1, "y": 1, "z": 1}
 
 
+def test_counts_by_hand(spark):
+    assert _counts(spark, LINES) == COUNTED
+
+
 def test_brute_force_matches(spark):
     import re
 
-    texts = DEMO + ["ΣΟΦΟΣ ΟΔΟΣ Straße", "café CAFÉ 한국어 한국어", "\t  lead  trail\t"]
+    texts = LINES + ["ΣΟΦΟΣ ΟΔΟΣ Straße", "café CAFÉ 한국어 한국어", "\t  lead  trail\t"]
     want = Counter(t for line in texts for t in re.split(r"[ \t\n\x0b\f\r]+", line.lower()) if t)
     assert _counts(spark, texts) == dict(want)
 
@@ -36,9 +37,9 @@ def test_brute_force_matches(spark):
 def test_totals_empty_and_ranking(spark):
     empty = wd.word_totals(wd.word_counts(_lines(spark, [None, ""]))).first()
     assert (empty.total_words, empty.distinct_words) == (0, 0)
-    counts = wd.word_counts(_lines(spark, DEMO))
+    counts = wd.word_counts(_lines(spark, LINES))
     ranked = [tuple(r) for r in wd.word_ranking(counts).orderBy("rank").collect()]
-    local = sorted(_counts(spark, DEMO).items(), key=lambda kv: (-kv[1], kv[0]))
+    local = sorted(_counts(spark, LINES).items(), key=lambda kv: (-kv[1], kv[0]))
     assert ranked == [(i + 1, w, c) for i, (w, c) in enumerate(local)]
     assert [tuple(r) for r in wd.top_words(counts, 3).collect()] == local[:3]
 
