@@ -78,7 +78,7 @@ class Seeds:
         fresh[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (at[1:] - at[:-1] > reach[1:])
         first = np.flatnonzero(fresh)
         best: dict[tuple[int, int], float] = {}
-        for a, b in zip(first, np.append(first[1:], len(at)), strict=True):
+        for a, b in zip(first, np.append(first, len(at))[1:], strict=True):
             t, i = int(text[a]), int(item[a])
             begin, end = max(words.first[t], at[a] - reach[a]), min(words.first[t + 1], at[b - 1] + reach[a] + self.n)
             best[t, i] = max(best.get((t, i), 0.0), alignment_score(self.items[i], words.hashes[begin:end]))
