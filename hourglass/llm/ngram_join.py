@@ -22,11 +22,9 @@ from hourglass.llm.storage import saved
 from hourglass.llm.wordhash import chunks, shingle_sets
 
 #: Shingles counted together in one task; those with fewer than LOCAL documents there count as rare.
-BLOCK, LOCAL = 4_000_000, 3
+BLOCK, LOCAL = 2_000_000, 3
 #: At most so many shingles, the most frequent, are moved to the end of the order.  This bounds what tasks are sent.
 FREQUENT = 1 << 20
-#: Words of 64 bits in a bitmap.
-BITMAP = 8
 
 
 def _sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
@@ -72,8 +70,10 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
     """One bit for each class of hashes: whether an odd number of shingles falls into it.
 
     Two sets differ in as many shingles as their bitmaps differ in bits, or more.
+    There are two to four bits for each shingle, in a power of two of 64-bit words.
     """
-    odd = np.bincount((shingles % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) & 1
+    words = 1 << (len(shingles) // 32).bit_length()
+    odd = np.bincount((shingles % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -97,12 +97,19 @@ def signatures(texts: DataFrame, n: int, percent: int, frequent: np.ndarray) ->
     return texts.mapInPandas(signed, schema)
 
 
+def _folded(bits: str, other: str) -> Column:
+    """A bitmap at the width of another that is half as wide: classes of hashes fall together in pairs."""
+    width = F.size(other)
+    halves = F.zip_with(F.slice(bits, 1, width), F.slice(bits, width + 1, width), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(bits) > width, halves).otherwise(F.col(bits))
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and bitmaps leave room for enough overlap."""
-    differing = F.aggregate(F.zip_with(f"{a}_bits", f"{b}_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    both = F.col(f"{a}_size") + F.col(f"{b}_size")
-    most = F.least((both - differing) / 2, f"{a}_size", f"{b}_size")
-    return 100 * most >= percent * (both - most)
+    bits = F.zip_with(_folded(f"{a}_bits", f"{b}_bits"), _folded(f"{b}_bits", f"{a}_bits"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    small, large = F.least(f"{a}_size", f"{b}_size"), F.greatest(f"{a}_size", f"{b}_size")
+    most = F.least((small + large - F.aggregate(bits, F.lit(0), lambda s, x: s + x)) / 2, small)
+    return (100 * small >= percent * large) & (100 * most >= percent * (small + large - most))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -114,19 +121,22 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
             shared = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in sides]
             yield batch.loc[[100 * both >= percent * (total - both) for both, total in shared], ["a", "b"]]
 
+    pairs = saved(pairs.select("a", "b").distinct(), "pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    texts = saved(texts.join(needed, "set", "left_semi"), "pair-texts")
     sides = [texts.select(F.col("set").alias(side), F.col("text").alias(f"{side}_text")) for side in "ab"]
-    return pairs.select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_text", "b_text").mapInPandas(compared, "a long, b long")
+    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_text", "b_text").mapInPandas(compared, "a long, b long")
 
 
-def _meeting_places(signed: DataFrame) -> DataFrame:
+def _meeting_places(rare: DataFrame, common: DataFrame) -> DataFrame:
     """Tiles with two different sets at least, as ``shingle``, ``band`` and ``set``.
 
     Rare shingles are dealt out once and counted where they land.  Frequent ones
     may be shared by a large part of all rows: they are summed before they move,
     and joined back in a way that Spark can split.
     """
-    rare = signed.select("set", F.explode("rare").alias("shingle")).repartition("shingle")
-    common = signed.select("set", F.explode("common").alias("shingle")).distinct()
+    rare = rare.select("set", F.explode("rare").alias("shingle")).repartition("shingle")
+    common = common.select("set", F.explode("common").alias("shingle")).distinct()
     found = []
     for entries in (rare, common):
         shared = entries.groupBy("shingle").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least != most")
@@ -151,8 +161,10 @@ def similar_documents(df: DataFrame, n: int = 5, percent: int = 75, id_column: s
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = df.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(F.col(id_column), text).alias("key"))
     texts = rows.select("key", "text")
-    signed = saved(signatures(texts, n, percent, frequent_shingles(texts, n)), "signatures")
-    tiles = saved(_meeting_places(signed), "tiles")
+    signed = signatures(texts, n, percent, frequent_shingles(texts, n))
+    # Rare first shingles take as much room as the texts, so they are made again where they are dealt out.
+    rare, signed = signed.select("set", "rare"), saved(signed.drop("rare"), "signatures")
+    tiles = saved(_meeting_places(rare, signed), "tiles")
     chosen = signed.join(tiles.select("set").distinct(), "set").groupBy("set").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("bits").alias("bits"))
     band = F.floor(F.log(F.col("size")) / float(np.log(100 / percent)) + 1e-9).alias("band")
     chosen = saved(chosen.select("*", band), "sets")
@@ -161,20 +173,20 @@ def similar_documents(df: DataFrame, n: int = 5, percent: int = 75, id_column: s
 
     banded = tiles.join(chosen.select("set", "band"), "set")
     ends = banded.groupBy("shingle", "band").agg(F.min("set").alias("least"), F.max("set").alias("most"))
-    stars = banded.join(ends, ["shingle", "band"]).select(F.col("set").alias("a"), F.explode(F.array("least", "most")).alias("b")).where("a != b").distinct()
+    stars = banded.join(ends, ["shingle", "band"]).select("set", F.explode(F.array("least", "most")).alias("end")).where("set != end")
+    stars = stars.select(F.least("set", "end").alias("a"), F.greatest("set", "end").alias("b")).distinct()
     stars = stars.join(described[0], "a").join(described[1], "b").where(_may_link("a", "b", percent))
     links = saved(_verified(stars, held, n, percent), "links")
 
     tied = components(links).withColumnRenamed("node", "set")
     grouped = banded.join(tied, "set", "left").withColumn("component", F.coalesce("component", "set"))
     apart = grouped.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    open_tiles = saved(grouped.join(apart.select("shingle"), "shingle").join(chosen.select("set", "size", "bits"), "set"), "open-tiles")
-    one, other = (open_tiles.select("shingle", "band", *(F.col(c).alias(s if c == "set" else f"{s}_{c}") for c in ("set", "size", "bits", "component"))) for s in "ab")
+    open_tiles = saved(grouped.join(apart.select("shingle"), "shingle").select("shingle", "band", "set", "component"), "open-tiles")
     # A set meets those of its own band and of the next: larger ones cannot be similar.
-    one = one.select("*", F.col("band").alias("a_band"), F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("tile")).drop("band")
-    meeting = one.join(other.withColumnRenamed("band", "tile"), ["shingle", "tile"]).where(
-        (F.col("a_component") != F.col("b_component")) & ((F.col("tile") != F.col("a_band")) | (F.col("a") < F.col("b"))) & _may_link("a", "b", percent)
-    )
+    one = open_tiles.select("shingle", F.col("band").alias("own"), F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), F.col("set").alias("a"), F.col("component").alias("a_component"))
+    other = open_tiles.select("shingle", "band", F.col("set").alias("b"), F.col("component").alias("b_component"))
+    meeting = one.join(other, ["shingle", "band"]).where((F.col("a_component") != F.col("b_component")) & ((F.col("band") != F.col("own")) | (F.col("a") < F.col("b"))))
+    meeting = meeting.select("a", "b").distinct().join(described[0], "a").join(described[1], "b").where(_may_link("a", "b", percent))
     links = links.unionByName(_verified(meeting, held, n, percent))
 
     members = rows.select("id", "key").join(signed.select("key", "size", "set").distinct(), "key")
