@@ -113,6 +113,14 @@ def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out[at]), at
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The sorted distinct hashes; sorting short arrays is several times faster than ``np.unique``, which fills a hash table."""
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]
+
+
 def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
     """The sorted distinct ``n``-word shingles of each text; a shorter text's words make one shingle."""
     words = word_hashes(texts)
@@ -125,5 +133,5 @@ def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
             own = words.hashes[words.first[i] : words.first[i + 1]]
             out.append(mix((own * _PLACE[:count]).sum(keepdims=True) + np.uint64(count)))
         else:
-            out.append(np.unique(hashes[bounds[i] : bounds[i + 1]]))
+            out.append(distinct(hashes[bounds[i] : bounds[i + 1]]))
     return out
