@@ -19,6 +19,7 @@ from hourglass.schemas import HOURLY_STATS_COLUMNS, STATS_KEYS, STATS_VALUE_COLU
 from hourglass.session import run_suffix, scratch_dir
 
 PARTITION_COLUMNS = ["window_date", "sensor_type"]
+_VERSION = "hourglass.version"
 
 _STATS_DDL = """
     window_start TIMESTAMP, window_end TIMESTAMP, sensor_id STRING, sensor_type STRING,
@@ -40,15 +41,38 @@ def run_table_name(spark: SparkSession, base: str, namespace_prefix: str = "tele
 
 
 def create_stats_table(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create the statistics table if absent, partitioned by UTC day and sensor type."""
+    """Create the statistics table if absent, partitioned by UTC day and sensor type.
+
+    ``name`` is a view of the stored table, so that ``rebuild_table`` can put
+    another one behind the same name.
+    """
     if "." in name:
         create_namespace(spark, name.split(".")[0])
+    if not spark.catalog.tableExists(name):
+        _show(spark, name, _new_version(spark, name, location))
+
+
+def _new_version(spark: SparkSession, name: str, location: str | None) -> str:
+    version = f"{name}__v{run_suffix()}"
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_STATS_DDL}) USING parquet "
+        f"CREATE TABLE {version} ({_STATS_DDL}) USING parquet "
         f"OPTIONS ('partitionOverwriteMode'='dynamic') "
         f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}){loc}"
     )
+    return version
+
+
+def _show(spark: SparkSession, name: str, version: str) -> None:
+    # Only the end of the name is noted: Spark hides property values that hold "url", as "hourly" does.
+    suffix = version.removeprefix(name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_VERSION}'='{suffix}') AS SELECT * FROM {version}")
+
+
+def stored_in(spark: SparkSession, name: str) -> str:
+    """The table that the view ``name`` shows; a table itself is returned as it is."""
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return name + properties.get(_VERSION, "")
 
 
 def with_window_date(stats: DataFrame) -> DataFrame:
@@ -78,13 +102,14 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str) -> No
     execution write about one file per partition, coalescing small
     partitions and splitting a hot one over several writers.
     """
-    target_cols = spark.table(table).columns
+    stored = stored_in(spark, table)
+    target_cols = spark.table(stored).columns
     if "window_date" not in rows.columns:
         rows = with_window_date(rows)
     (rows.select(*target_cols)
      .hint("rebalance", *PARTITION_COLUMNS)
-     .write.insertInto(table, overwrite=True))
-    spark.catalog.refreshTable(table)
+     .write.insertInto(stored, overwrite=True))
+    spark.catalog.refreshTable(stored)
 
 
 def read_stats(spark: SparkSession, table: str) -> DataFrame:
@@ -136,58 +161,56 @@ def upserted_rows(target: DataFrame, source: DataFrame, null_safe: bool = False)
     return j.select(*cols).select(*HOURLY_STATS_COLUMNS)
 
 
-def touched_partitions(rows: DataFrame) -> DataFrame:
-    return with_window_date(rows).select(*PARTITION_COLUMNS).distinct()
+def in_partitions_of(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """The ``rows`` that lie in a (window_date, sensor_type) partition of ``touched``; null types are one partition."""
+    partitions = touched.select(*PARTITION_COLUMNS).distinct().alias("p")
+    same = (F.col("r.window_date") == F.col("p.window_date")) & F.col("r.sensor_type").eqNullSafe(F.col("p.sensor_type"))
+    return rows.alias("r").join(partitions, same, "left_semi")
 
 
-def upsert_replace(spark: SparkSession, source: DataFrame, table: str, null_safe: bool = False) -> None:
+def upsert_replace(spark: SparkSession, source: DataFrame, table: str, null_safe: bool = False,
+                   loaded_at: Column | None = None) -> None:
     """MERGE semantics on Parquet: rewrite only the partitions the source touches.
 
     Target rows of the touched partitions are merged with the source (a match
     replaces the seven value columns, a miss is inserted, others stay) and
     those partitions are overwritten; no other partition is read or written.
-    Finding the touched partitions compares ``sensor_type`` null-safely, so
-    stored rows of the null partition are not lost.
+
+    Keys with a null part match nothing, so repeating a load would insert them
+    again.  ``loaded_at``, the ``processed_at`` of this load alone, prevents it:
+    such rows of an earlier attempt at the same load are replaced.
     """
     source = with_window_date(source).persist()
     try:
-        _merge_into(spark, source, table, null_safe)
+        assert_unique_keys(source)
+        # Two numbers bound the scan of the target; the join then picks the partitions.
+        day = F.unix_date("window_date")
+        first, last = source.agg(F.min(day), F.max(day)).first()
+        if first is None:
+            return
+        days = F.col("window_date").between(*(F.date_from_unix_date(F.lit(d)) for d in (first, last)))
+        target = in_partitions_of(spark.table(table).where(days), source)
+        if loaded_at is not None:
+            no_match = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in STATS_KEYS])
+            target = target.where(~(no_match & F.col("processed_at").eqNullSafe(loaded_at)))
+        overwrite_partitions(spark, upserted_rows(target, source, null_safe), table)
     finally:
         source.unpersist()
 
 
-def _merge_into(spark: SparkSession, source: DataFrame, table: str, null_safe: bool) -> None:
-    assert_unique_keys(source)
-    touched = touched_partitions(source).persist()
-    # The touched days are a handful of values per load; as a literal filter
-    # on the partition column they prune the target scan to those days.
-    days = [r[0] for r in touched.select("window_date").distinct().collect()]
-    if not days:
-        touched.unpersist()
-        return
-    target = spark.table(table).where(F.col("window_date").isin(days))
-    target_touched = target.alias("tt").join(
-        touched.alias("p"),
-        (F.col("tt.window_date") == F.col("p.window_date")) & F.col("tt.sensor_type").eqNullSafe(F.col("p.sensor_type")),
-        "left_semi",
-    )
-    merged = upserted_rows(target_touched, source, null_safe)
-    overwrite_partitions(spark, merged, table)
-    touched.unpersist()
-
-
 def rebuild_table(spark: SparkSession, rows: DataFrame, name: str, root: str) -> str:
-    """Replace the whole table in one write that readers see atomically.
+    """Replace the whole table in one step for its readers; loads go on under the same name.
 
-    Plain Parquet cannot swap a table's contents in place, so each rebuild
-    writes a new partitioned table version in one job, and the public name is
-    a view switched to it with one catalog operation: readers resolve either
-    the old version or the new one, never a mix.  Returns the version table.
+    Plain Parquet cannot swap a table's contents in place, so the rows are
+    written to a new table under ``root`` and the view ``name`` is switched to
+    it: readers see the old rows or the new ones, never a mix.  The old table
+    stays for readers that have begun.  Returns the new table's name.
     """
-    version = f"{name}__v{run_suffix()}"
-    create_stats_table(spark, version, f"{root.rstrip('/')}/{version.split('.')[-1]}")
+    if "." in name:
+        create_namespace(spark, name.split(".")[0])
+    version = _new_version(spark, name, f"{root.rstrip('/')}/{name.split('.')[-1]}-{run_suffix()}")
     overwrite_partitions(spark, rows, version)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(HOURLY_STATS_COLUMNS)} FROM {version}")
+    _show(spark, name, version)
     return version
 
 
@@ -199,8 +222,13 @@ def list_catalog(spark: SparkSession, namespace: str | None = None) -> DataFrame
 
 
 def drop_table(spark: SparkSession, name: str, purge: bool = True) -> None:
-    """Drop a table if present (``PURGE`` removes a managed table's data at once)."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}{' PURGE' if purge else ''}")
+    """Drop a table if present, with the view that shows it (``PURGE`` removes a managed table's data at once)."""
+    if not spark.catalog.tableExists(name):
+        return
+    stored = stored_in(spark, name)
+    if stored != name:
+        spark.sql(f"DROP VIEW {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {stored}{' PURGE' if purge else ''}")
 
 
 def sql_over(df: DataFrame, view: str, query: str) -> DataFrame:

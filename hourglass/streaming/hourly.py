@@ -8,7 +8,8 @@ sensor series, and written into the partitioned statistics table by
     Newest batch wins: a batch row replaces the stored row with equal keys
     (plain equality, so keys with a null part are inserted each time).  An
     hour whose readings arrive over several batches keeps only the last
-    batch's part of it.
+    batch's part of it.  A replayed batch replaces what its first attempt
+    wrote, rows with null keys included.
 
 ``accumulate``
     The table always equals one aggregate over every reading so far.  Each
@@ -27,7 +28,8 @@ import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions import codec
@@ -40,6 +42,7 @@ log = logging.getLogger(__name__)
 
 PARTIALS = "partials"
 LOADS = "loads"
+STARTS = "starts"
 
 
 def _wall_clock():
@@ -61,15 +64,29 @@ def _record_load(spark: SparkSession, record_count: int, batch_date, group_count
     _write_partitioned(row.withColumn("processed_at", processed_at), f"{state_dir}/{LOADS}", ["batch_id"])
 
 
+def _started_at(spark: SparkSession, state_dir: str, batch_id: int, clock: Callable[[], Column]) -> Column:
+    """When the first attempt at a batch began; later attempts find the time that it left."""
+    path = f"{state_dir}/{STARTS}/{batch_id}"
+
+    def saved():
+        try:
+            return spark.read.schema("micros bigint").parquet(path).first()
+        except AnalysisException:  # this is the first attempt
+            return None
+
+    if saved() is None:
+        spark.range(1).select(F.unix_micros(clock()).alias("micros")).write.mode("append").parquet(path)
+    return F.timestamp_micros(F.lit(saved()["micros"]))
+
+
 def _accumulate(spark: SparkSession, readings: DataFrame, table: str, state_dir: str, batch_id: int,
                 processed_at) -> int:
     """Store this batch's partials, then recompute the (day, type) partitions they touch.
 
-    The write itself observes how many groups the batch touched and which
-    (day, type) partitions -- a handful per batch, bounded by the days a
-    batch spans times the sensor types.  Only the partial files of those days
-    are read back (a partition filter), so the work per batch does not grow
-    with the table's history.  Returns the number of touched groups.
+    The write itself observes how many groups the batch touched, and on which
+    days: only the folders of those days are listed and read back, so the work
+    per batch does not grow with the table's history.  A join picks the
+    partitions among them.  Returns the number of touched groups.
     """
     seen = Observation(f"partials-{batch_id}")
     parts = (stats.partial_moments(readings)
@@ -77,24 +94,18 @@ def _accumulate(spark: SparkSession, readings: DataFrame, table: str, state_dir:
              .withColumn("window_date", F.to_date("window_start"))
              .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .observe(seen, F.count(F.lit(1)).alias("groups"),
-                      F.collect_set(F.struct("window_date", "sensor_type")).alias("touched")))
+                      F.collect_set(F.col("window_date").cast("string")).alias("days")))
     _write_partitioned(parts, f"{state_dir}/{PARTIALS}", ["window_date", "batch_id"])
     metrics = seen.get
-    pairs = [(t["window_date"], t["sensor_type"]) for t in metrics["touched"]]
-    if pairs:
-        touched = spark.createDataFrame(pairs, "window_date date, sensor_type string")
-        days = sorted({d for d, _ in pairs})
-        stored = read_partials(spark, state_dir, days)
-        relevant = stored.alias("p").join(
-            F.broadcast(touched).alias("t"),
-            (F.col("p.window_date") == F.col("t.window_date")) & F.col("p.sensor_type").eqNullSafe(F.col("t.sensor_type")),
-            "left_semi")
-        tbl.overwrite_partitions(spark, combine(relevant), table)
+    if metrics["days"]:
+        stored = read_partials(spark, state_dir, sorted(metrics["days"]))
+        touched = stored.where(F.col("batch_id") == batch_id)
+        tbl.overwrite_partitions(spark, combine(tbl.in_partitions_of(stored, touched)), table)
     return int(metrics["groups"])
 
 
-def read_partials(spark: SparkSession, state_dir: str, days: list | None = None) -> DataFrame:
-    """Stored partials, optionally of some days only.
+def read_partials(spark: SparkSession, state_dir: str, days: list[str] | None = None) -> DataFrame:
+    """Stored partials, optionally of some days (``yyyy-MM-dd``) only.
 
     Naming the day folders means only they are listed, so the cost of a
     batch does not grow with the number of days and batches already stored.
@@ -102,8 +113,7 @@ def read_partials(spark: SparkSession, state_dir: str, days: list | None = None)
     root = f"{state_dir}/{PARTIALS}"
     if days is None:
         return spark.read.parquet(root)
-    paths = [f"{root}/window_date={d.isoformat()}" for d in days]
-    return spark.read.option("basePath", root).parquet(*paths)
+    return spark.read.option("basePath", root).parquet(*(f"{root}/window_date={day}" for day in days))
 
 
 def read_loads(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -124,26 +134,27 @@ def stats_as_of(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame
     return combine(read_partials(spark, state_dir).where(F.col("batch_id") <= batch_id))
 
 
-def batch_writer(table: str, mode: str = "accumulate", state_dir: str | None = None,
-                 clock: Callable[[], object] = _wall_clock) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: skip empty batches, decode, aggregate, write."""
+def batch_writer(table: str, mode: str, state_dir: str,
+                 clock: Callable[[], Column] = _wall_clock) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function: skip empty batches, decode, aggregate, write.
+
+    ``state_dir`` keeps what the job must remember of its batches.
+    """
     if mode not in ("replace", "accumulate"):
         raise ValueError(f"mode must be 'replace' or 'accumulate', not {mode!r}")
-    if mode == "accumulate" and not state_dir:
-        raise ValueError("accumulate mode needs a state_dir for its partials")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             log.info("batch %s: no data", batch_id)
             return
         spark = batch.sparkSession
-        processed_at = clock()
+        processed_at = _started_at(spark, state_dir, batch_id, clock) if mode == "replace" else clock()
         # The batch is read once; its size and date are observed on the way.
         seen = Observation(f"batch-{batch_id}")
         observed = batch.observe(seen, F.count(F.lit(1)).alias("n"), F.min(F.to_date("timestamp")).alias("d"))
         readings = rd.series_readings(observed)
         if mode == "replace":
-            tbl.upsert_replace(spark, stats.hourly_stats(readings, processed_at), table)
+            tbl.upsert_replace(spark, stats.hourly_stats(readings, processed_at), table, loaded_at=processed_at)
         else:
             groups = _accumulate(spark, readings, table, state_dir, batch_id, processed_at)
             summary = seen.get
@@ -159,10 +170,12 @@ def run_hourly_stats(spark: SparkSession, envelope_stream: DataFrame, table: str
     """Create the table if absent, then run the job: by default process what is available and stop.
 
     The checkpoint keeps source progress, so the next run reads only new
-    messages.  With ``available_now=False`` the query keeps running on a
+    messages.  Without ``state_dir``, the job's state stands beside the checkpoint.
+    With ``available_now=False`` the query keeps running on a
     ``processing_time`` trigger and is returned unstopped.
     """
     tbl.create_stats_table(spark, table, table_location)
+    state_dir = state_dir or f"{checkpoint.rstrip('/')}-state"
     writer = envelope_stream.writeStream.foreachBatch(batch_writer(table, mode, state_dir)) \
         .option("checkpointLocation", checkpoint)
     if available_now:

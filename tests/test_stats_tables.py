@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,9 +7,12 @@ from pyspark.sql import functions as F
 from hourglass.operators import readings as rd
 from hourglass.operators import stats
 from hourglass.operators import tables as tbl
-from hourglass.schemas import HOURLY_STATS_COLUMNS
+from hourglass.plans import tables as jobs
+from hourglass.schemas import HOURLY_STATS_COLUMNS, STATS_KEYS
 from hourglass.session import scratch_dir
+from hourglass.sources import tables
 from hourglass.streaming import hourly
+from tests.conftest import data_dir
 from tests.helpers import envelope, reading
 
 DAY = "2024-03-01"
@@ -118,3 +122,56 @@ def test_partition_traps(spark):
     with pytest.raises(ValueError):
         dup = stats_rows([("2024-03-01T10:00:00Z", "A", "temperature", "x")] * 2, 3.0)
         tbl.upsert_replace(spark, dup, name)
+
+
+def test_replayed_batch_repeats_no_row_with_null_keys(spark):
+    name, write, _ = _table(spark, "replace")
+    nameless = reading(sensor_id=None, timestamp=f"{DAY}T10:00:00Z")
+    write(envelope(spark, [nameless], 0), 0)
+    write(envelope(spark, [nameless], 1), 1)
+    assert tbl.read_stats(spark, name).count() == 2  # one row for each batch that had the key
+    write(envelope(spark, [nameless], 1), 1)
+    assert tbl.read_stats(spark, name).count() == 2
+
+
+@pytest.mark.parametrize("mode", ["replace", "accumulate"])
+def test_loads_go_on_after_a_rebuild(spark, mode):
+    name, write, _ = _table(spark, mode)
+    write(envelope(spark, BATCH0, 0), 0)
+    before = tbl.read_stats(spark, name)
+    backfill = stats.hourly_stats(rd.series_readings(envelope(spark, BATCH0, 0))).where("sensor_id = 'TEMP-001'")
+    tbl.rebuild_table(spark, backfill, name, scratch_dir(spark, "rebuild-test"))
+    assert before.count() == 3  # whoever has begun to read keeps the old rows
+    assert set(_rows(spark, name)) == {("TEMP-001", 10), ("TEMP-001", 11)}
+    write(envelope(spark, BATCH1, 10), 1)
+    after = _rows(spark, name)
+    assert set(after) == {("TEMP-001", 10), ("TEMP-001", 11), ("TEMP-001", 12)}
+    assert after[("TEMP-001", 10)][4] == (1 if mode == "replace" else 4)
+
+
+def _by_key(df):
+    """Rows as tuples that begin with the key; values are text, so that NaN equals NaN, and an empty type is null, as stored."""
+    df = df.withColumn("sensor_type", F.expr("nullif(sensor_type, '')"))
+    values = [F.col(c).cast("string") for c in ("reading_count", "min_value", "max_value")]
+    return Counter(tuple(r) for r in df.select(*STATS_KEYS, *values).collect())
+
+
+def test_rebuilt_table_holds_all_messages(spark):
+    folder = data_dir("sf0.001")
+    assert _by_key(jobs.rebuild_stats_table(spark, folder)) == _by_key(jobs.load_stats(spark, folder))
+
+
+def test_upsert_and_overwrite_jobs_change_only_what_they_load(spark):
+    folder = data_dir("sf0.001")
+    stored = _by_key(tables.hourly_stats_base(spark, folder))
+    load = _by_key(jobs.load_stats(spark, folder, end=jobs.MERGE_LOAD_END))
+    loaded = {row[:4]: row for row in load if None not in row[:4]}
+    # Each stored row takes the values of the loaded row with its key; loaded rows without such a row are added.
+    merged = Counter(loaded.get(row[:4], row) for row in stored.elements())
+    merged.update(row for row in load.elements() if row[:4] not in loaded or row not in merged)
+    assert _by_key(jobs.upsert_replace(spark, folder)) == merged
+
+    day = _by_key(jobs.load_stats(spark, folder, jobs.OVERWRITE_LOAD_START, jobs.OVERWRITE_LOAD_END))
+    replaced = {(row[0].date(), row[2]) for row in day}
+    kept = Counter({r: n for r, n in stored.items() if (r[0].date(), r[2]) not in replaced})
+    assert _by_key(jobs.overwrite_partitions(spark, folder)) == day + kept
