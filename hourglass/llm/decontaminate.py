@@ -1,8 +1,8 @@
 """Copies of test items in training documents, edited ones included.
 
-The rarest word n-grams of each item are seeds: where a document holds one, the
-words around it are aligned with the item, so changed, added and missing words
-only lower the score.
+All word n-grams of each item are seeds: where a document holds one, the words
+around it are aligned with the item, so changed, added and missing words only
+lower the score.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from hourglass.llm.wordhash import ALPHANUMERIC, Words, chunks, grams, word_hashes
 
-#: Test items are sent to the tasks in slices of about so many bytes; each slice takes its own passes over the documents.
+#: Test items are sent to the tasks in slices of about so many bytes; each slice takes its own pass over the documents.
 SLICE_BYTES = 32 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -48,15 +48,6 @@ class Seeds:
         order = np.argsort(gram, kind="stable")
         self.gram, self.item = gram[order], item[order]
 
-    def rarest(self, counts: dict[int, int]) -> None:
-        """Keep the rarer half of each item's n-grams, counted by number in the sorted list of distinct ones."""
-        number = np.unique(self.gram, return_inverse=True)[1]
-        often = np.array([counts.get(i, 0) for i in range(number.max(initial=-1) + 1)], np.int64)[number]
-        order = np.lexsort((self.gram, often, self.item))
-        first = np.searchsorted(self.item[order], np.arange(len(self.items) + 1))
-        kept = np.sort(np.concatenate([np.empty(0, np.int64), *(order[a : a + (b - a + 1) // 2] for a, b in zip(first, first[1:], strict=False))]))
-        self.gram, self.item = self.gram[kept], self.item[kept]
-
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a word's index and a row of the seeds that starts there."""
         gram, at = grams(words, self.n)
@@ -81,7 +72,10 @@ class Seeds:
         for a, b in zip(first, np.append(first, len(at))[1:], strict=True):
             t, i = int(text[a]), int(item[a])
             begin, end = max(words.first[t], at[a] - reach[a]), min(words.first[t + 1], at[b - 1] + reach[a] + self.n)
-            best[t, i] = max(best.get((t, i), 0.0), alignment_score(self.items[i], words.hashes[begin:end]))
+            item_words, near = self.items[i], words.hashes[begin:end]
+            # No alignment matches more of the item's words than stand in the stretch.
+            if np.isin(item_words, near).mean() >= least:
+                best[t, i] = max(best.get((t, i), 0.0), alignment_score(item_words, near))
         return [(t, i, score) for (t, i), score in best.items() if score >= least]
 
 
@@ -104,21 +98,6 @@ def find_test_items(
         own = held.where(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == number).collect()
         keys, seeds = [r["item"] for r in own], Seeds([r["text"] for r in own], n)
 
-        def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            distinct = np.unique(seeds.gram)
-            totals = np.zeros(len(distinct) + 1, np.int64)
-            for batch in batches:
-                for _, texts in chunks(batch["text"].tolist()):
-                    gram = grams(word_hashes(texts, ALPHANUMERIC), n)[0]
-                    place = np.searchsorted(distinct, gram)
-                    there = place[np.append(distinct, 0).astype(np.uint64)[place] == gram]
-                    totals += np.bincount(there, minlength=len(totals))
-            seen = np.flatnonzero(totals[:-1])
-            yield pd.DataFrame({"gram": seen, "count": totals[seen]})
-
-        counts = rows.select("text").mapInPandas(counted, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-        seeds.rarest({r["gram"]: r["count"] for r in counts.collect()})
-
         def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 ids = batch["id"].tolist()

@@ -111,6 +111,15 @@ def test_test_items_are_found_when_edited(spark):
     assert {r.score for r in found if r.doc_id == 1} == {1.0}
 
 
+def test_items_are_found_with_every_fifth_word_replaced(spark):
+    # Made up for this test: the only copy of the item keeps no more than four words in a row.
+    item = [f"w{i}" for i in range(40)]
+    edited = [f"changed{i}" if i % 5 == 4 else word for i, word in enumerate(item)]
+    documents = spark.createDataFrame([(0, " ".join(["before", *edited, "after"])), (1, "w0 w1 w2 alone")], "doc_id long, text string")
+    found = decontaminate.find_test_items(documents, spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.score) for r in found] == [(0, 0, (2 * 32 - 7) / 80)]
+
+
 def test_word_pair_scores_leave_the_document_out(spark, odd):
     rows = spark.createDataFrame([(0, "a b a b"), (1, "a b"), (2, "a c"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in ngram_model.score_texts(rows).collect()}
