@@ -87,8 +87,10 @@ def best_configuration(prices: np.ndarray, capacity: int) -> np.ndarray:
         last[room] = 1 + values.argmax()
         best[room] = values[last[room] - 1]
     lengths, room = [], capacity
-    while room > 0 and prices[last[room]] > 0:
-        lengths.append(last[room])
+    while room > 0:
+        # A length without a price stands for tokens that stay empty.
+        if prices[last[room]] > 0:
+            lengths.append(last[room])
         room -= last[room]
     return np.array(lengths, np.int64)
 

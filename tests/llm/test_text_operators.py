@@ -60,6 +60,14 @@ def test_plan_is_close_to_full():
     assert plan.sequences <= 1.01 * sum(k * n for k, n in histogram.items()) / 256 + 1
 
 
+def test_plan_without_short_pieces():
+    plan = packing.plan_sequences({1000: 20_001}, 2048)
+    assert plan.sequences == 10_001
+    histogram = Counter(700 + i % 301 for i in range(20_000))
+    plan = packing.plan_sequences(histogram, 2048)
+    assert 10_000 >= plan.sequences >= sum(k * n for k, n in histogram.items()) / 2048
+
+
 def test_quality_is_learned_and_total(spark, odd):
     draw = random.Random(2)
     words = ["river", "stone", "winter", "letter", "garden", "music"]
