@@ -1,5 +1,6 @@
 """Operators that judge, count, format and pack texts, against plain versions on small rows."""
 
+import math
 import os
 import random
 import re
@@ -131,11 +132,29 @@ def test_items_are_found_with_every_fifth_word_replaced(spark):
 def test_word_pair_scores_leave_the_document_out(spark, odd):
     rows = spark.createDataFrame([(0, "a b a b"), (1, "a b"), (2, "a c"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in ngram_model.score_texts(rows).collect()}
-    import math
-
     # "c" stands nowhere else, so it falls back to 0.4 * 1 of 8 words; two of three other texts begin with "a".
     assert got[2].log_score == pytest.approx(math.log(2 / 3) + math.log(0.4 / 8))
     assert (got[3].n_words, got[3].log_score, got[3].mean_log_score) == (0, 0.0, None)
     counts = {r.doc_id: r.n_words for r in ngram_model.score_texts(odd.dropDuplicates(["doc_id"])).collect()}
     assert counts == {r.doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in odd.collect()}
     assert ngram_model.score_texts(odd.where(F.lit(False))).count() == 0
+
+
+def test_word_pair_scores_count_rare_words_too(spark):
+    draw = random.Random(7)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.6))}" for _ in range(60)) for _ in range(30)] + ["rare pair here", "a rare pair", "rare pair rare pair"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = [["", *t.split()] for t in texts]
+    single, pairs = Counter(w for t in words for w in t), Counter(p for t in words for p in zip(t, t[1:]))
+    total = sum(single.values()) - len(texts)
+    want = {}
+    for i, t in enumerate(words):
+        want[i] = 0.0
+        for (a, b), here in Counter(zip(t, t[1:])).items():
+            elsewhere = pairs[a, b] - here
+            share = elsewhere / max(single[a] - here, 1) if elsewhere else 0.4 * max(single[b] - here, 1) / total
+            want[i] += here * math.log(share)
+    for size in (0, 3, 1000):
+        got = {r.doc_id: r for r in ngram_model.score_texts(rows, vocabulary_size=size).collect()}
+        assert {i: r.log_score for i, r in got.items()} == pytest.approx(want)
+        assert {i: r.n_words for i, r in got.items()} == {i: len(t) - 1 for i, t in enumerate(words)}
