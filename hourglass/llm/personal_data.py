@@ -9,6 +9,8 @@ independent.  Everything here is made of DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ KINDS = {
 #: A text without this expression holds nothing of the kind.
 _HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 _UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_TERM = r"[^\s\p{Punct}]+"
+_APART = r"[\s\p{Punct}]+"
 _SPAN = "struct<kind:string,start:bigint,end:bigint>"
 
 
@@ -39,13 +41,13 @@ def _valid(kind: str, found: Column) -> Column:
     return F.length(digits).between(10, 15) if kind == "phone" else F.lit(True)
 
 
-def _located(text: Column, pattern: str) -> Column:
+def _located(text: Column, pattern: str | Column) -> Column:
     """All matches, leftmost first, as an array of ``value``, ``start`` and ``end`` in code points.
 
     The text between matches and the matches themselves take turns, so their
     summed lengths give every place.
     """
-    values, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    values, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, F.lit(pattern), -1)
     start = F.lit(0).cast("long")
     empty = F.array().cast("array<struct<value:string,start:bigint,end:bigint>>")
 
@@ -87,38 +89,54 @@ def identifiers(text: Column, around: int) -> Column:
     return F.array_sort(F.flatten(F.filter(kinds, lambda found: found.isNotNull())))
 
 
-def revealing_terms(found: DataFrame, documents: DataFrame, share: float, contexts: int, around: int) -> DataFrame:
-    """Spans of the terms beside identifiers that give them away, as ``key``, ``start``, ``end`` and ``share``.
+def _replaced(text: Column, spans: Column, label: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``label`` of the place reached and the span instead of each span; of overlapping ones the first to start comes first."""
+
+    def step(state: Column, span: Column) -> Column:
+        at = state["at"]
+        kept = F.substring(text, at.cast("int") + 1, F.greatest(span["start"] - at, F.lit(0)).cast("int"))
+        return F.struct(F.greatest(at, span["end"]).alias("at"), F.concat(state["out"], kept, label(at, span)).alias("out"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"].cast("int") + 1, F.length(text))))
+
 
-    A pair counts once a term stands beside an identifier in ``contexts``
-    different surroundings at least, so copies of one text prove nothing.
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces for the spans, so that all other places stay."""
+    return _replaced(text, spans, lambda at, span: F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(at, span["start"]), F.lit(0)).cast("int")))
+
+
+def revealing_terms(found: DataFrame, documents: DataFrame, share: float, contexts: int) -> DataFrame:
+    """Every place of the terms that give away an identifier of the same document, as ``key`` and an array ``places``.
+
+    A pair counts once documents hold the term and the identifier in
+    ``contexts`` different surroundings at least, so copies of one text prove
+    nothing.
     """
-    near = found.select("key", F.explode("identifiers").alias("i")).select("key", "i.*")
-    sides = near.select(
-        "key", "value", F.xxhash64("left", "right").alias("context"),
-        F.explode(F.array(
-            F.struct((F.col("start") - F.length("left")).alias("from"), F.col("left").alias("text")),
-            F.struct(F.col("end").alias("from"), F.col("right").alias("text")),
-        )).alias("side"), F.col("start").alias("after"),
-    )
-    terms = sides.select("key", "value", "context", "side", "after", F.explode(_located(F.col("side.text"), _TERM)).alias("t"))
-    # A term at the outer edge of its window may be cut, so it is left out.
-    inner = F.when(F.col("side.from") < F.col("after"), (F.col("t.start") > 0) | (F.col("side.from") == 0)).otherwise((F.col("t.end") < around))
-    terms = terms.where(inner).select(
-        "key", "value", "context", F.lower("t.value").alias("term"),
-        (F.col("side.from") + F.col("t.start")).alias("start"), (F.col("side.from") + F.col("t.end")).alias("end"),
-    )
-    seen = terms.groupBy("value", "term", "context").agg(F.count_distinct("key").alias("documents"))
+    near = found.select("key", F.explode("identifiers").alias("i"))
+    held = near.groupBy("key", F.col("i.value").alias("value")).agg(F.min(F.xxhash64("i.left", "i.right")).alias("context"))
+    values = held.groupBy("value", "context").agg(F.count("*").alias("n")).groupBy("value").agg(F.sum("n").alias("with_value"), F.count("*").alias("contexts"))
+    # An identifier with fewer surroundings has no term with enough of them.
+    values = values.where(F.col("contexts") >= contexts).drop("contexts")
+    held = held.join(values, "value")
+    by_key = held.groupBy("key").agg(F.collect_list(F.struct("value", "context")).alias("values"))
+    texts = found.select("key", "rest").join(by_key, "key").dropDuplicates(["key"])
+    terms = texts.select("values", F.explode(F.array_distinct(F.split(F.lower("rest"), _APART))).alias("term")).where("term != ''")
+    seen = terms.select("term", F.explode("values").alias("v")).groupBy("v.value", "term", "v.context").agg(F.count("*").alias("documents"))
     pairs = seen.groupBy("value", "term").agg(F.sum("documents").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= contexts)
-    values = near.select("key", "value").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[\s\p{Punct}]+"))).alias("term"))
+    words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), _APART))).alias("term"))
     with_term = words.groupBy("term").agg(F.count("*").alias("with_term"))
     total = documents.agg(F.count("*").alias("total"))
     counted = pairs.join(values, "value").join(with_term, "term").join(F.broadcast(total))
     information = F.log(F.col("total") / F.col("with_value"))
     mutual = F.log(F.least("together", "with_term", "with_value") * F.col("total") / (F.col("with_value") * F.col("with_term")))
-    strong = counted.select("value", "term", (mutual / information).alias("share")).where(F.col("share") >= share)
-    return terms.join(strong, ["value", "term"]).groupBy("key", "start", "end").agg(F.max("share").alias("share"))
+    strong = counted.where(mutual / information >= share).groupBy("value").agg(F.collect_list("term").alias("terms"))
+    told = held.join(strong, "value").groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    # Terms are looked up as the text spells them; they hold nothing that has a meaning in an expression.
+    spelt = F.filter(F.array_distinct(F.split("rest", _APART)), lambda word: (word != "") & F.array_contains("terms", F.lower(word)))
+    pattern = F.concat(F.lit(r"(?<![^\s\p{Punct}])(?:"), F.array_join("spelt", "|"), F.lit(r")(?![^\s\p{Punct}])"))
+    marked = found.select("key", "rest").join(told, "key").dropDuplicates(["key"]).withColumn("spelt", spelt).where(F.size("spelt") > 0)
+    return marked.select("key", _located(F.col("rest"), pattern).alias("places"))
 
 
 def find_personal_data(
@@ -126,16 +144,20 @@ def find_personal_data(
 ) -> DataFrame:
     """Each row's id with ``spans`` (kind, start, end) by place, and ``key``, a hash of id and text.
 
-    Kinds are those of ``KINDS``, and ``term`` for words within ``around``
-    characters of an identifier whose share of its information is at least
-    ``share``.  Places are code points, end exclusive.  Every input row gives one
+    Kinds are those of ``KINDS``, and ``term`` for words anywhere in a document
+    whose share of the information of one of its identifiers is at least
+    ``share``.  Surroundings of identifiers are told apart by ``around``
+    characters on each side.  Places are code points, end exclusive.  Every input row gives one
     row; null texts are empty, and rows equal in id and text have equal spans.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     documents = df.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(F.col(id_column), text).alias("key"))
-    found = saved(documents.select("id", "key", identifiers(F.col("text"), around).alias("identifiers")), "identifiers")
-    terms = revealing_terms(found, documents, share, contexts, around)
-    others = terms.groupBy("key").agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("order"), "end", F.lit("term").alias("kind"))).alias("terms"))
+    found = documents.withColumn("identifiers", identifiers(F.col("text"), around))
+    # Terms are looked for in what identifiers leave of a text.
+    rest = F.when(F.size("identifiers") > 0, _blanked(F.col("text"), F.col("identifiers")))
+    found = saved(found.select("id", "key", "identifiers", rest.alias("rest")), "identifiers")
+    terms = revealing_terms(found, documents, share, contexts)
+    others = terms.select("key", F.transform("places", lambda p: F.struct(p["start"].alias("start"), F.lit(len(KINDS)).alias("order"), p["end"].alias("end"), F.lit("term").alias("kind"))).alias("terms"))
     own = F.transform("identifiers", lambda i: F.struct(i["start"].alias("start"), i["order"].alias("order"), i["end"].alias("end"), i["kind"].alias("kind")))
     every = F.array_sort(F.concat(own, F.coalesce("terms", F.array().cast("array<struct<start:bigint,order:int,end:bigint,kind:string>>"))))
     spans = F.transform(every, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
@@ -149,15 +171,10 @@ def sanitize(text: Column, spans: Column) -> Column:
     taken away with it.
     """
 
-    def step(state: Column, span: Column) -> Column:
-        at = state["at"]
-        kept = F.substring(text, at.cast("int") + 1, F.greatest(span["start"] - at, F.lit(0)).cast("int"))
-        label = F.when((span["start"] >= at) & (span["kind"] != "term"), F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(at, span["end"]).alias("at"), F.concat(state["out"], kept, label).alias("out"))
+    def label(at: Column, span: Column) -> Column:
+        return F.when((span["start"] >= at) & (span["kind"] != "term"), F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"].cast("int") + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    return F.when(F.size(spans) > 0, _replaced(text, spans, label)).otherwise(text)
 
 
 def sanitize_documents(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:

@@ -77,3 +77,13 @@ def test_personal_data(spark):
     clean = {r.doc_id: r.text for r in personal_data.sanitize_documents(rows).collect()}
     assert clean[0] == "text 0 and more aaa  [EMAIL] wrote 0 letters"
     assert clean[47] == "call [PHONE] now" and clean[50] is None and clean[10] == texts[10]
+
+
+def test_revealing_terms_are_found_in_whole_texts(spark):
+    # Made up for this test: the name stands far from its address, and twice.
+    far = "and more letters " * 8
+    texts = [f"Zorblax {far}{chr(97 + i) * 3} zb@example.org {i * 7} {far}by ZORBLAX." for i in range(6)]
+    texts += [f"and more letters by number {i}" for i in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitize_documents(rows).collect()}
+    assert clean == {i: t.replace("Zorblax", "").replace("ZORBLAX", "").replace("zb@example.org", "[EMAIL]") for i, t in enumerate(texts)}
