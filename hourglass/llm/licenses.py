@@ -20,21 +20,32 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 _V = r"(?:,? ?(?:version|v\.?|-) ?)?"
+#: Comment signs that may open a line of a wrapped notice, and what a space in an expression stands for.
+_SIGNS = ("*", "#", "//", ";")
+_SPACE = r"(?:\s+(?:(?:\*|#|//|;)\s+)?)"
+
+
+def _gnu(name: str, version: str) -> str:
+    """A GNU licence with its version behind it, as in the standard header too, or before it."""
+    name = f"gnu {name} licen[sc]e"
+    return rf"(?:{name}(?:,? as published by the free software foundation)?(?:[,;:]? either)?{_V} ?{version}|version {version} of the {name})"
+
+
 #: SPDX identifier, a string that every notice of the licence contains, and its name as an expression over lower-case text.
 LICENSES = [
-    ("MIT", "mit", r"(?:mit|expat) licen[sc]e"),
-    ("MIT-0", "mit", r"mit no attribution(?: licen[sc]e)?"),
+    ("MIT", "licen", r"(?:mit|expat) licen[sc]e"),
+    ("MIT-0", "mit no attribution", r"mit no attribution(?: licen[sc]e)?"),
     ("Apache-1.1", "apache", rf"apache(?: software)?(?: licen[sc]e)?{_V} ?1\.1"),
     ("Apache-2.0", "apache", rf"apache(?: software)?(?: licen[sc]e)?{_V} ?2(?:\.0)?"),
-    ("GPL-1.0", "general public", rf"gnu general public licen[sc]e{_V} ?1(?:\.0)?"),
-    ("GPL-2.0", "general public", rf"gnu general public licen[sc]e{_V} ?2(?:\.0)?"),
-    ("GPL-3.0", "general public", rf"gnu general public licen[sc]e{_V} ?3(?:\.0)?"),
-    ("LGPL-2.0", "general public", rf"gnu (?:library|lesser) general public licen[sc]e{_V} ?2(?:\.0)?"),
-    ("LGPL-2.1", "general public", rf"gnu lesser general public licen[sc]e{_V} ?2\.1"),
-    ("LGPL-3.0", "general public", rf"gnu lesser general public licen[sc]e{_V} ?3(?:\.0)?"),
-    ("AGPL-3.0", "affero", rf"gnu affero general public licen[sc]e{_V} ?3(?:\.0)?"),
-    ("GFDL-1.2", "free documentation", rf"gnu free documentation licen[sc]e{_V} ?1\.2"),
-    ("GFDL-1.3", "free documentation", rf"gnu free documentation licen[sc]e{_V} ?1\.3"),
+    ("GPL-1.0", "general public", _gnu(r"general public", r"1(?:\.0)?")),
+    ("GPL-2.0", "general public", _gnu(r"general public", r"2(?:\.0)?")),
+    ("GPL-3.0", "general public", _gnu(r"general public", r"3(?:\.0)?")),
+    ("LGPL-2.0", "general public", _gnu(r"(?:library|lesser) general public", r"2(?:\.0)?")),
+    ("LGPL-2.1", "general public", _gnu(r"lesser general public", r"2\.1")),
+    ("LGPL-3.0", "general public", _gnu(r"lesser general public", r"3(?:\.0)?")),
+    ("AGPL-3.0", "affero", _gnu(r"affero general public", r"3(?:\.0)?")),
+    ("GFDL-1.2", "free documentation", _gnu(r"free documentation", r"1\.2")),
+    ("GFDL-1.3", "free documentation", _gnu(r"free documentation", r"1\.3")),
     ("BSD-1-Clause", "bsd", r"(?:bsd 1-clause|1-clause bsd)(?: licen[sc]e)?"),
     ("BSD-2-Clause", "bsd", r"(?:bsd 2-clause|(?:2-clause|simplified) bsd)(?: licen[sc]e)?"),
     ("BSD-3-Clause", "bsd", r"(?:bsd 3-clause|(?:3-clause|new|modified|revised) bsd)(?: licen[sc]e)?"),
@@ -55,7 +66,7 @@ LICENSES = [
     ("Artistic-2.0", "artistic", rf"artistic licen[sc]e{_V} ?2(?:\.0)?"),
     ("BSL-1.0", "boost", rf"boost software licen[sc]e{_V} ?1(?:\.0)?"),
     ("BUSL-1.1", "business source", rf"business source licen[sc]e{_V} ?1\.1"),
-    ("ISC", "isc", r"isc licen[sc]e"),
+    ("ISC", "isc licen", r"isc licen[sc]e"),
     ("Zlib", "zlib", r"zlib(?:/libpng)? licen[sc]e"),
     ("Unlicense", "unlicense", r"(?:the )?unlicense"),
     ("WTFPL", "public license", r"do what the f\S+ you want to public licen[sc]e"),
@@ -72,6 +83,24 @@ LICENSES = [
 #: Creative Commons terms; each stands with every version below, in short and in words.
 CC_TERMS = {"BY": "attribution", "BY-SA": "attribution-sharealike", "BY-NC": "attribution-noncommercial", "BY-ND": "attribution-noderivs", "BY-NC-SA": "attribution-noncommercial-sharealike", "BY-NC-ND": "attribution-noncommercial-noderivs"}
 CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+_MIT = r"permission is hereby granted, free of charge, to any person obtaining a copy"
+_BSD = r"redistribution and use in source and binary forms"
+_ISC = r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted"
+_LATER = r"(?s:.){0,3000}?"
+#: Licence bodies, which need not name their licence: identifier, a string that each contains, and expression.
+BODIES = [
+    ("MIT-0", "permission is hereby granted", rf"{_MIT}(?:(?!subject to)(?s:.)){{0,600}}?furnished to do so\."),
+    ("MIT", "permission is hereby granted", _MIT),
+    ("BSL-1.0", "permission is hereby granted", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy"),
+    ("BSD-4-Clause", "redistribution and use", rf"{_BSD}(?={_LATER}all advertising materials mentioning)"),
+    ("BSD-3-Clause", "redistribution and use", rf"{_BSD}(?={_LATER}used to endorse or promote)"),
+    ("BSD-1-Clause", "redistribution and use", rf"{_BSD}(?={_LATER}source code must retain)(?!{_LATER}redistributions in binary form)"),
+    ("BSD-2-Clause", "redistribution and use", _BSD),
+    ("ISC", "permission to use, copy", rf"{_ISC}, provided that"),
+    ("0BSD", "permission to use, copy", _ISC),
+    ("Zlib", "express or implied warranty", r"this software is provided ['\"‘“]?as-is['\"’”]?, without any express or implied warranty"),
+    ("Unlicense", "free and unencumbered", r"this is free and unencumbered software released into the public domain"),
+]
 #: How a notice can stand around a licence's name: the expression, and how sure it makes that the text is under the licence.
 FORMS = [
     (r"spdx-license-identifier: ?{id}(?![\w.])", 1.0),
@@ -92,13 +121,17 @@ class Rule(NamedTuple):
 
 @cache
 def rules() -> list[Rule]:
-    """Every licence in every form, surest form first."""
+    """Licence bodies, then every licence in every form, surest form first."""
     named = [*LICENSES, *((f"CC-{term}-{v}", c, rf"(?:creative commons|cc) (?:{words}|{term.lower()}){_V} ?{re.escape(v)}") for c in ("cc ", "creative commons") for term, words in CC_TERMS.items() for v in CC_VERSIONS)]
-    return [
-        Rule(label, keyword, re.compile(form.replace("{id}", re.escape(label.lower())).replace("{name}", f"(?:{name})").replace(" ", r"\s+").replace(r"\s+?", r"\s*")), score)
-        for form, score in FORMS
-        for label, keyword, name in named
-    ]
+    noticed = [(label, keyword, form.replace("{id}", re.escape(label.lower())).replace("{name}", f"(?:{name})"), score) for form, score in FORMS for label, keyword, name in named]
+    bodies = [(*body, 0.9) for body in BODIES]
+    return [Rule(label, keyword, re.compile(pattern.replace(" ", _SPACE)), score) for label, keyword, pattern, score in bodies + noticed]
+
+
+@cache
+def _openers() -> frozenset[str]:
+    """Keywords and identifiers, one of which every match contains."""
+    return frozenset(word for rule in rules() for word in (rule.keyword, rule.label.lower()))
 
 
 class Detection(NamedTuple):
@@ -111,18 +144,20 @@ class Detection(NamedTuple):
 def detect(text: str) -> list[Detection]:
     """Licences named in a text, by place: of overlapping matches the earlier rule's stays unless a later one contains it.
 
-    Only rules whose keyword occurs are run.  Lower-casing keeps places, as it
+    Only rules whose keyword or identifier occurs are run, however lines are
+    wrapped.  Lower-casing keeps places, as it
     changes A-Z alone.
     """
     lowered = _lowered(text)
-    # An SPDX tag names the licence by identifier, so it opens the gate for all rules.
-    tagged = "spdx-license-identifier" in lowered
-    if not tagged and not any(word in lowered for word in ("licens", "licenc", "cc ", "cc0", "commons", "bsd", "apache")):
+    joined = " ".join(lowered.split())
+    for sign in _SIGNS:
+        joined = joined.replace(f" {sign} ", " ")
+    present = {word for word in _openers() if word in joined}
+    if not present:
         return []
-    present = {k for k in {r.keyword for r in rules()} if k in lowered}
     kept: list[Detection] = []
     for rule in rules():
-        if rule.keyword in present or (tagged and rule.score == 1):
+        if rule.keyword in present or rule.label.lower() in present:
             for match in rule.pattern.finditer(lowered):
                 new = Detection(rule.label, *match.span(), rule.score)
                 if not any(old.start <= new.start and new.end <= old.end for old in kept):

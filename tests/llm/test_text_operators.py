@@ -102,6 +102,23 @@ def test_licences(spark):
     assert [got[i].n_words for i in range(6)] == [len(licenses.WORD.findall((t or "").lower())) for t in texts]
 
 
+def test_wrapped_headers_and_licence_bodies():
+    header = "under the terms of the GNU {} License as published by\n * the Free Software Foundation, either version {} of the License, or later"
+    bsd = "Redistribution and use in source and\nbinary forms, with or without modification, are permitted"
+    texts = {
+        "GNU General\nPublic License, version 3": "GPL-3.0",
+        header.format("General Public", "3"): "GPL-3.0",
+        header.format("Lesser General\n * Public", "2.1"): "LGPL-2.1",
+        "Creative\nCommons Attribution 4.0": "CC-BY-4.0",
+        "licensed under GPL-2.0": "GPL-2.0",
+        "Permission is hereby granted, free of\ncharge, to any person obtaining a copy of this software": "MIT",
+        bsd: "BSD-2-Clause",
+        f"{bsd} ... may be used to endorse\nor promote products": "BSD-3-Clause",
+        "He came mit einer Licht and was granted permission": None,
+    }
+    assert {t: [d.label for d in licenses.detect(t)] for t in texts} == {t: [label] if label else [] for t, label in texts.items()}
+
+
 def test_test_items_are_found_when_edited(spark):
     draw = random.Random(3)
     words = [f"w{i}" for i in range(400)]
