@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm import chat, decontaminate, licenses, ngram_join, ngram_model, packing, personal_data, quality, token_counts, vector_search
+from hourglass.llm import chat, decontaminate, licenses, ngram_join, ngram_model, packing, personal_data, quality, repeats, source_divergence, token_counts, vector_codes, vector_search
+from hourglass.llm.storage import saved
 
 #: Documents that score at least this much are predicted to be good.
 GOOD = 0.3
@@ -107,3 +108,27 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
     base = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select("doc_id", *map(_count, personal_data.KINDS), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the fifty terms that mark each source most."""
+    return source_divergence.compare_sources(_table(spark, folder, "documents"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as eight entry numbers of four bits, with what that loses for the vector and for its label."""
+    vectors = _table(spark, folder, "embeddings")
+    coded, codebooks = vector_codes.encode_vectors(vectors)
+    digest = F.sha2(F.lit(",".join(map(str, codebooks.ravel().tolist()))), 256)
+    labelled = saved(coded.join(vectors.select("vec_id", "label"), "vec_id"), "coded-vectors")
+    lost = labelled.groupBy("label").agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code")
+    joined = labelled.join(lost.withColumnRenamed("label", "of"), F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", code, "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when strings of 100 bytes that stand earlier are taken out."""
+    left = repeats.remove_repeats(_table(spark, folder, "documents"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return left.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
