@@ -21,7 +21,7 @@ from hourglass.llm.storage import saved
 #: Shares are whole numbers of this fraction of all occurrences; each kept term counts as seen so often more.
 PARTS, SMOOTHING = 10**9, 5
 #: Distinct terms of a task's groups that are counted together before they move on.
-HELD = 1_000_000
+HELD = 250_000
 #: Terms compared with the band at once.
 CHUNK = 1024
 #: Lower-cases A-Z and turns every ASCII character that is no letter into a space; other characters are part of terms.
