@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hourglass.functions import codec
+from hourglass.operators import series
 from hourglass.schemas import ALERT_COLUMNS
 
 
@@ -126,3 +127,25 @@ def unit_mismatches(looked_up: DataFrame, bands: DataFrame) -> DataFrame:
     return (per_unit.join(b, "sensor_type", "inner")
             .where(F.col("unit") != F.col("expected_unit"))
             .select("sensor_type", "unit", "expected_unit", "reading_count"))
+
+
+def alert_episodes(looked_up: DataFrame, slice_width: str = "1 day") -> DataFrame:
+    """Runs of consecutive LOW or of consecutive HIGH readings of each sensor and type.
+
+    Readings are ordered by their own time, then by message; a normal reading
+    ends an episode, however much time lies between alerts.  Readings without a
+    readable time and NaN values are left out.
+    """
+    value = F.col("value")
+    timed = looked_up.withColumn("event_time", codec.event_time(F.col("timestamp"))).where(F.col("event_time").isNotNull() & ~F.isnan(value))
+    side = F.when(value < F.col("normal_min"), "LOW").when(value > F.col("normal_max"), "HIGH").otherwise("NORMAL")
+    runs = series.state_runs(
+        timed.withColumn("alert_type", side), ["sensor_id", "sensor_type"], ["event_time", "topic", "partition", "offset"], "alert_type",
+        {"alert_count": ("sum", F.lit(1)), "lowest": ("min", value), "highest": ("max", value)}, slice_width)
+    return runs.where("alert_type != 'NORMAL'").select(
+        "sensor_id", "sensor_type", "alert_type",
+        F.col("first.event_time").alias("first_event_time"), F.col("last.event_time").alias("last_event_time"),
+        F.col("alert_count").cast("bigint").alias("alert_count"),
+        F.when(F.col("alert_type") == "LOW", F.col("lowest")).otherwise(F.col("highest")).alias("peak_value"),
+        F.col("follows").isNull().alias("still_open"),
+    )

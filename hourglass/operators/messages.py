@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions import codec
 from hourglass.operators import readings as rd
+from hourglass.operators import series
 
 
 def topic_end_offsets(envelope: DataFrame) -> DataFrame:
@@ -121,6 +122,14 @@ def sensor_activity(envelope: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def silence_gaps(envelope: DataFrame, slice_width: str = "1 day") -> DataFrame:
+    """Per sensor, the longest time between consecutive event times; null for a sensor with only one."""
+    r = rd.with_event_time(rd.decode_readings(envelope, keep=()))
+    gaps = series.widest_gaps(r.where(F.col("sensor_id") != ""), ["sensor_id"], "event_time", slice_width)
+    seconds = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(1_000_000.0)
+    return gaps.withColumn("gap_seconds", seconds)
+
+
 def roster_mismatches(envelope: DataFrame, roster: DataFrame) -> DataFrame:
     """Per registered sensor, readings whose type or location text differs from the roster's.
 

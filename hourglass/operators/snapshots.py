@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourglass.operators import series
 from hourglass.schemas import APP_COLUMNS, CLUSTER_STATUS, WORKER_FIELDS
 
 
@@ -104,6 +105,24 @@ def worker_state_counts(snapshots: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("worker_count")))
 
 
+def worker_outages(snapshots: DataFrame, slice_width: str = "1 day") -> DataFrame:
+    """Runs of consecutive polls that list a worker in a state other than ALIVE.
+
+    Polls that do not list the worker say nothing about it.  ``recovered_at`` is
+    the next poll that lists it, null while the outage lasts.
+    """
+    documents = accepted_snapshots(snapshots)
+    sightings = documents.select("master_url", "polled_at", "snapshot_id", F.posexplode("doc.workers").alias("item", "w")).where("w.id is not null")
+    sightings = sightings.select("master_url", F.col("w.id").alias("worker_id"), "polled_at", "snapshot_id", "item", F.col("w.state").alias("state"))
+    order = ["polled_at", "snapshot_id", "item"]
+    runs = series.state_runs(
+        sightings.withColumn("up", F.coalesce(F.col("state") == "ALIVE", F.lit(False))), ["master_url", "worker_id"], order, "up",
+        {"sighting_count": ("sum", F.lit(1)), "latest": ("max", F.struct(*order, "state"))}, slice_width)
+    return runs.where("not up").select(
+        "master_url", "worker_id", F.col("first.polled_at").alias("started_at"), F.col("follows.polled_at").alias("recovered_at"),
+        F.col("sighting_count").cast("bigint").alias("sighting_count"), F.col("latest.state").alias("last_state"))
+
+
 def _app_elements(snapshots: DataFrame, include_completed: bool) -> DataFrame:
     """Entries of the active and then the completed list, which are joined inside each row."""
     lists = [("activeapps", 0, "RUNNING", "active_app")]

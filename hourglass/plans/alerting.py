@@ -65,6 +65,12 @@ def hourly_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     return al.hourly_alert_counts(_alerts(spark, folder))
 
 
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents: each sensor's consecutive readings beyond the same bound, with their number and peak."""
+    ensure_utc(spark)
+    return al.alert_episodes(al.threshold_lookup(_accepted(spark, folder), tables.type_bands(spark, folder)))
+
+
 def top_alerting_sensors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     ensure_utc(spark)
     return al.top_alerting_sensors(_alerts(spark, folder), k)

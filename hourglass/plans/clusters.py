@@ -57,3 +57,8 @@ def snapshot_quarantine(spark: SparkSession, folder: str, out_dir: str | None =
     out_dir = out_dir or scratch_dir(spark, "snapshot-quarantine")
     sn.quarantine(_snapshots(spark, folder)).write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir).select("snapshot_id", "item_kind", "item_index", "reason")
+
+
+def worker_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When each worker was first seen not alive, and when it was back."""
+    return sn.worker_outages(_snapshots(spark, folder))

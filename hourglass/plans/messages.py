@@ -44,6 +44,12 @@ def sensor_activity(spark: SparkSession, folder: str) -> DataFrame:
     return msg.sensor_activity(tables.sensor_messages(spark, folder), tables.sensor_roster(spark, folder))
 
 
+def sensor_silence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest silence of every sensor, and when it was."""
+    ensure_utc(spark)
+    return msg.silence_gaps(tables.sensor_messages(spark, folder))
+
+
 def roster_mismatch_readings(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     return msg.roster_mismatches(tables.sensor_messages(spark, folder), tables.sensor_roster(spark, folder))

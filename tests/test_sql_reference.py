@@ -49,6 +49,9 @@ JOBS = {
     "tokenize_lines": words.tokenize_lines,
     "message_quality_hourly": messages.message_quality_hourly,
     "alert_text": alerting.alert_text,
+    "alert_episodes": alerting.alert_episodes,
+    "worker_outages": clusters.worker_outages,
+    "sensor_silence_gaps": messages.sensor_silence_gaps,
 }
 
 
