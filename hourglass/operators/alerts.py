@@ -108,6 +108,24 @@ def top_alerting_sensors(alerts: DataFrame, k: int = 10) -> DataFrame:
                       "sensor_id", "alert_count", "low_count", "high_count")
 
 
+def propose_bands(clean: DataFrame, bands: DataFrame, tail: float = 0.05, accuracy: int = 10_000) -> DataFrame:
+    """A normal band for every sensor type that cuts off the lowest and the highest ``tail`` of its readings.
+
+    The bounds are readings that occur.  They come from quantile summaries, which
+    are merged across tasks and err by at most one in ``accuracy`` of the ranks.
+    """
+    rows = clean.where(F.col("sensor_type").isNotNull() & ~F.isnan("value"))
+    quantiles = F.percentile_approx("value", [tail, 1 - tail], accuracy)
+    ranges = rows.groupBy("sensor_type").agg(
+        quantiles.alias("_q"), F.min("value").alias("range_min"), F.max("value").alias("range_max"), F.count(F.lit(1)).alias("reading_count"))
+    units = rows.groupBy("sensor_type", "unit").agg(F.count(F.lit(1)).alias("_n"))
+    units = units.groupBy("sensor_type").agg(F.min_by("unit", F.struct(-F.col("_n"), "unit")).alias("unit"))
+    known = bands.select("sensor_type", F.lit(True).alias("_known")).distinct()
+    return ranges.join(units, "sensor_type").join(known, "sensor_type", "left").select(
+        "sensor_type", "unit", F.get("_q", F.lit(0)).alias("normal_min"), F.get("_q", F.lit(1)).alias("normal_max"),
+        "range_min", "range_max", "reading_count", F.coalesce("_known", F.lit(False)).alias("has_band"))
+
+
 def unknown_type_readings(strict_accepted: DataFrame, bands: DataFrame) -> DataFrame:
     """Readings whose sensor_type text has no band, by type: count and distinct sensors."""
     b = bands.select("sensor_type")

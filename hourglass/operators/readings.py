@@ -76,3 +76,27 @@ def rejected(strict: DataFrame) -> DataFrame:
     return strict.where(F.col("reject_reason").isNotNull()).select(
         *[c for c in strict.columns if c not in READING_FIELDS]
     )
+
+
+CLEAN_COLUMNS = ["sensor_id", "sensor_type", "location", "value", "unit", "event_time"]
+
+
+def timed_verdict(envelope: DataFrame) -> DataFrame:
+    """Strict decode that also asks for a readable event time; keeps the broker time as ``broker_timestamp``."""
+    renamed = envelope.withColumnRenamed("timestamp", "broker_timestamp")
+    strict = with_event_time(strict_decode(renamed, keep=("topic", "partition", "offset", "broker_timestamp")))
+    untimed = F.when(F.col("event_time").isNull(), F.lit("timestamp is not an instant"))
+    return strict.withColumn("reject_reason", F.coalesce("reject_reason", untimed))
+
+
+def clean_readings(accepted_readings: DataFrame) -> DataFrame:
+    """Each reading once, with tidy type and site names, when it was first received and in how many messages.
+
+    Readings are the same if they agree in all columns but the last two; null
+    equals null and NaN equals NaN.  Copies are counted before they move, so a
+    reading that was sent very often costs no task more than others.
+    """
+    tidy = {c: F.lower(F.trim(F.col(c))) for c in ("sensor_type", "location")}
+    named = accepted_readings.withColumns(tidy)
+    named = named.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("sensor_id", "sensor_type", "location")})
+    return named.groupBy(*CLEAN_COLUMNS).agg(F.min("broker_timestamp").alias("first_received"), F.count(F.lit(1)).alias("copies"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -152,3 +154,38 @@ def combine_partials(partials: DataFrame, keys: list[str], extra_aggs: list[Colu
         F.sum("rows").cast("bigint").alias("reading_count"),
     ]
     return with_mean.groupBy(*keys).agg(*aggs, *(extra_aggs or []))
+
+
+def merge_moments(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+    """Two sets of partials with one row per key (null equals null) as one; ``processed_at`` is the later one."""
+    one, other = a.alias("a"), b.alias("b")
+    same = reduce(lambda x, y: x & y, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys])
+
+    def both(column: str) -> tuple[Column, Column]:
+        return F.col(f"a.{column}"), F.col(f"b.{column}")
+
+    def total(column: str) -> Column:
+        return reduce(lambda x, y: x + y, [F.coalesce(c, F.lit(0)) for c in both(column)])
+
+    (n_a, n_b), (mean_a, mean_b) = both("n"), both("mean")
+    apart = mean_b - mean_a
+    shared = (n_a > 0) & (n_b > 0)
+    # A row of ``a`` always has a window, so a missing one tells that only ``b`` has the key.
+    key_columns = [F.when(F.col("a.window_start").isNotNull(), F.col(f"a.{k}")).otherwise(F.col(f"b.{k}")).alias(k) for k in keys]
+    return one.join(other, same, "full_outer").select(
+        *key_columns,
+        F.coalesce(*both("window_end")).alias("window_end"),
+        total("rows").alias("rows"),
+        total("n").alias("n"),
+        F.when(shared, mean_a + apart * n_b / (n_a + n_b)).otherwise(F.coalesce(mean_a, mean_b)).alias("mean"),
+        F.when(shared, total("m2") + apart * apart * n_a * n_b / (n_a + n_b)).otherwise(F.coalesce(*both("m2"))).alias("m2"),
+        F.least(*both("min_value")).alias("min_value"),
+        F.greatest(*both("max_value")).alias("max_value"),
+        F.greatest(*both("processed_at")).alias("processed_at"),
+    )
+
+
+def stats_of_moments(partials: DataFrame) -> DataFrame:
+    """Mean, deviation and count from partials with one row per key."""
+    deviation = F.when(F.col("n") >= 2, F.sqrt(F.col("m2") / (F.col("n") - 1)))
+    return partials.withColumns({"avg_value": F.col("mean"), "stddev_value": deviation, "reading_count": F.col("rows")})

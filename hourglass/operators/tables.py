@@ -214,6 +214,48 @@ def rebuild_table(spark: SparkSession, rows: DataFrame, name: str, root: str) ->
     return version
 
 
+def publish(spark: SparkSession, rows: DataFrame, location: str, views: dict[str, str]) -> None:
+    """Write ``rows`` to a new folder and show parts of them as views, which all change at the same moment.
+
+    ``views`` maps each view's name to the condition of its rows.  The views read
+    one more view, and only that one is replaced.  The previous rows stay for
+    readers that have begun.
+    """
+    first = next(iter(views))
+    if "." in first:
+        create_namespace(spark, first.split(".")[0])
+    version = f"{first}__v{run_suffix()}"
+    save_table(rows, version, location)
+    spark.sql(f"CREATE OR REPLACE VIEW {first}__all AS SELECT * FROM {version}")
+    for name, condition in views.items():
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT * FROM {first}__all WHERE {condition}")
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, in two steps, so that no long list is ever held."""
+    step = 10_000
+    parts = rows.where(F.col(times) > 0).withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor((F.col(times) - 1) / step))))
+    held = F.least(F.lit(step), F.col(times) - F.col("_part") * step)
+    return parts.withColumn("_copy", F.explode(F.sequence(F.lit(1), held))).drop("_part", "_copy", times)
+
+
+def newest_rows(stats: DataFrame) -> DataFrame:
+    """Every row of the statistics table with ``removed``: false for the one that stays for each hour and series.
+
+    That is the row of the latest load; rows of the same time follow a total order
+    of their values, in which null is smallest and NaN largest.  Equal rows are
+    counted first, so that one that was written many times meets the others once.
+    """
+    stats = stats.select(*HOURLY_STATS_COLUMNS).withColumn("sensor_type", F.nullif(F.col("sensor_type"), F.lit("")))
+    order = F.struct("processed_at", "reading_count", "avg_value", "min_value", "max_value", "stddev_value", "window_end")
+    counted = stats.groupBy(*HOURLY_STATS_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    newest = counted.groupBy(*STATS_KEYS).agg(F.max(order).alias("_newest"))
+    rows = counted.alias("t").join(newest.alias("s"), _key_match(null_safe=True)).select("t.*", (order == F.col("_newest")).alias("_stays"))
+    kept = rows.where("_stays").select(*HOURLY_STATS_COLUMNS, F.lit(False).alias("removed"))
+    others = rows.withColumn("_n", F.col("_n") - F.col("_stays").cast("int"))
+    return kept.unionByName(_repeated(others, "_n").select(*HOURLY_STATS_COLUMNS, F.lit(True).alias("removed")))
+
+
 def list_catalog(spark: SparkSession, namespace: str | None = None) -> DataFrame:
     """Namespaces of the catalog, or the tables of one namespace."""
     if namespace is None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import alerts as al
 from hourglass.operators import readings as rd
+from hourglass.plans.readings import clean_readings
 from hourglass.session import ensure_utc, scratch_dir
 from hourglass.sources import sinks, tables
 
@@ -76,6 +77,11 @@ def top_alerting_sensors(spark: SparkSession, folder: str, k: int = 10) -> DataF
     return al.top_alerting_sensors(_alerts(spark, folder), k)
 
 
+def propose_type_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """A normal band for each sensor type, from its own clean readings, so that types without one can be alerted on."""
+    return al.propose_bands(clean_readings(spark, folder), tables.type_bands(spark, folder))
+
+
 def unknown_type_readings(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     return al.unknown_type_readings(_accepted(spark, folder), tables.type_bands(spark, folder))

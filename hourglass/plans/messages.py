@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hourglass.operators import messages as msg
 from hourglass.session import ensure_utc, scratch_dir
 from hourglass.sources import sinks, tables
+from hourglass.sources.envelope import envelope_file_stream
+from hourglass.streaming.envelope import ingest, read_ingested
 
 
 def topic_end_offsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +69,13 @@ def keyed_json_publish(spark: SparkSession, folder: str, out_dir: str | None = N
     keyed = msg.keyed_messages(msg.object_readings(tables.sensor_messages(spark, folder)))
     sinks.write_envelope_files(keyed, out_dir)
     return spark.read.parquet(out_dir).select("key", "value")
+
+
+def republish_topic(spark: SparkSession, folder: str, topic: str = "clean-readings") -> DataFrame:
+    """Publish every readable reading in a new topic, and read that back as a stream from its beginning."""
+    ensure_utc(spark)
+    work = scratch_dir(spark, "republished")
+    keyed = msg.keyed_messages(msg.object_readings(tables.sensor_messages(spark, folder)))
+    sinks.publish_topic(keyed, f"{work}/topic", topic)
+    ingest(spark, envelope_file_stream(spark, f"{work}/topic"), f"{work}/read", f"{work}/checkpoint")
+    return read_ingested(spark, f"{work}/read")

@@ -34,6 +34,26 @@ def parse_readings_strict(spark: SparkSession, folder: str, reject_dir: str | No
         "sensor_id", "sensor_type", "location", "value", "unit", "timestamp", "partition", "offset")
 
 
+def clean_readings(spark: SparkSession, folder: str, table: str | None = None, reject_dir: str | None = None) -> DataFrame:
+    """The clean readings table, made anew from the whole topic; rejected messages go to a reject folder.
+
+    Running the job again with the same ``table`` gives the same rows.  Readers of
+    the table see the rows before or after a run.
+    """
+    ensure_utc(spark)
+    from hourglass.operators import tables as tbl
+
+    checked = rd.timed_verdict(tables.sensor_messages(spark, folder))
+    decoded_dir = scratch_dir(spark, "timed-decoded")
+    checked.withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload"))).write.parquet(decoded_dir)
+    checked = spark.read.schema(checked.schema).parquet(decoded_dir)
+    rejected = checked.where(F.col("reject_reason").isNotNull())
+    rejected.select("topic", "partition", "offset", "reject_reason", "payload").write.mode("errorifexists").parquet(reject_dir or scratch_dir(spark, "timed-rejects"))
+    name = table or tbl.run_table_name(spark, "clean_readings")
+    tbl.publish(spark, rd.clean_readings(rd.accepted(checked)), scratch_dir(spark, "clean-readings"), {name: "true"})
+    return spark.table(name)
+
+
 def strict_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The messages the strict decoder sets aside, with partition, offset and reason."""
     ensure_utc(spark)

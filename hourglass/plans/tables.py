@@ -75,6 +75,18 @@ def rebuild_stats_table(spark: SparkSession, folder: str) -> DataFrame:
     return tbl.read_stats(spark, name)
 
 
+def repair_stats_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the newest row of every hour and series; the others move to the table ``hourly_stats_removed``.
+
+    Returns the table after the repair.  Readers see both tables before or after it.
+    """
+    ensure_utc(spark)
+    name = tbl.run_table_name(spark, "hourly_stats")
+    rows = tbl.newest_rows(tables.hourly_stats_base(spark, folder))
+    tbl.publish(spark, rows, scratch_dir(spark, "repaired"), {name: "NOT removed", f"{name}_removed": "removed"})
+    return tbl.read_stats(spark, name)
+
+
 def latest_stats(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The n newest rows of the stored statistics (a distributed top-k)."""
     ensure_utc(spark)

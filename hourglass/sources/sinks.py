@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from hourglass.schemas import ENVELOPE
+from pyspark.sql.window import Window
 
 from hourglass.operators.alerts import alert_json
+from hourglass.schemas import ENVELOPE
+from hourglass.session import scratch_dir
 
 # About 1 MiB of alert lines (~300 bytes each): files roll by row count, the
 # closest Spark analogue of a size-based rolling policy.
@@ -71,6 +72,35 @@ def write_envelope_files(messages: DataFrame, out_dir: str, topic: str = "readin
     ).write.mode("append").parquet(out_dir)
 
 
+def publish_topic(messages: DataFrame, out_dir: str, topic: str, partitions: int = 3) -> None:
+    """Publish keyed messages as envelope files with offsets 0, 1, 2, ... in every partition, without gaps.
+
+    Messages with equal keys share a partition; those without a key are spread.
+    Offsets continue behind those that the folder holds.  The messages are stored
+    with a running number of the task that wrote them: then each task's messages are
+    counted, and numbered from where the tasks before it end.
+    """
+    spark = messages.sparkSession
+    staging = scratch_dir(spark, "published")
+    dealt = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(partitions)).cast("int")
+    messages.select(dealt.alias("partition"), "key", "value", F.monotonically_increasing_id().alias("_id")).write.parquet(staging)
+    staged = spark.read.parquet(staging).withColumn("_task", F.shiftright("_id", 33))
+
+    sizes = staged.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    try:
+        held = spark.read.schema(ENVELOPE).parquet(out_dir)
+    except AnalysisException:  # nothing is published there yet
+        held = spark.createDataFrame([], ENVELOPE)
+    ends = held.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
+    starts = sizes.withColumn("_before", F.coalesce(before, F.lit(0))).join(ends, "partition", "left")
+    starts = starts.select("partition", "_task", (F.col("_before") + F.coalesce("_end", F.lit(0))).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("partition", "_task").orderBy("_id"))
+    staged.withColumn("_place", place).join(starts, ["partition", "_task"]).select(
+        F.lit(topic).alias("topic"), "partition", (F.col("_start") + F.col("_place") - 1).alias("offset"),
+        F.current_timestamp().alias("timestamp"), "key", "value").write.mode("append").parquet(out_dir)
+
+
 def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     """Publish keyed messages (``key``, ``value`` bytes) to a Kafka topic (needs the Kafka connector)."""
     from hourglass.sources.connectors import kafka_sink_options

@@ -51,6 +51,8 @@ JOBS = {
     "alert_text": alerting.alert_text,
     "alert_episodes": alerting.alert_episodes,
     "worker_outages": clusters.worker_outages,
+    "clean_readings": readings.clean_readings,
+    "repair_stats_table": tables.repair_stats_table,
     "sensor_silence_gaps": messages.sensor_silence_gaps,
 }
 
