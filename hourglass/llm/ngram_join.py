@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -34,6 +34,8 @@ FREQUENT = 1 << 20
 CROWD = 16
 #: Words of the shortest bitmap.
 SHORT = 8
+#: Tiles that each set names to others, so that two sets that share many tiles come out of one.
+NAMED = 16
 
 
 class Late(NamedTuple):
@@ -214,6 +216,13 @@ def _open_tiles(banded: DataFrame, links: DataFrame) -> DataFrame:
     return saved(grouped.join(apart.select("shingle"), "shingle").select("shingle", "band", "set", "component"), "open-tiles")
 
 
+def _with_least_tiles(open_tiles: DataFrame) -> DataFrame:
+    """The tiles with the ``NAMED`` least shingles of each set's tiles as ``named``."""
+    place = F.row_number().over(Window.partitionBy("set").orderBy("shingle"))
+    least = open_tiles.select("set", "shingle", place.alias("place")).where(F.col("place") <= NAMED)
+    return open_tiles.join(least.groupBy("set").agg(F.collect_list("shingle").alias("named")), "set")
+
+
 def _meeting(tiles: DataFrame) -> DataFrame:
     """Pairs ``a`` and ``b`` of sets of different components in each tile, with the tile's other columns for both.
 
@@ -225,6 +234,12 @@ def _meeting(tiles: DataFrame) -> DataFrame:
     return pairs.where((F.col("a_component") != F.col("b_component")) & ((F.col("band") != F.col("own")) | (F.col("a") < F.col("b"))))
 
 
+def _once(pairs: DataFrame) -> DataFrame:
+    """Pairs without those that both sets can tell to meet in a tile before this one, too."""
+    earlier = F.array_min(F.array_intersect("a_named", "b_named")) < F.col("shingle")
+    return pairs.where(~F.coalesce(earlier, F.lit(False))).select("a", "b")
+
+
 def similar_documents(df: DataFrame, n: int = 5, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each row's id with ``n_shingles`` and ``component_id``, the least id that links lead to, its own included.
 
@@ -269,13 +284,13 @@ def similar_documents(df: DataFrame, n: int = 5, percent: int = 75, id_column: s
     strays = strays.join(described[0], "a").join(described[1], "b").where(_may_link("a", "b", percent))
     links = saved(links.unionByName(_verified(strays, held, n, percent)), "links")
 
-    open_tiles = _open_tiles(banded, links)
+    open_tiles = saved(_with_least_tiles(_open_tiles(banded, links)), "named-tiles")
     # Sets of large tiles take a short bitmap along, so that few pairs come out; in small tiles pairs are fewer than bitmaps.
     large = open_tiles.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") >= CROWD).select("shingle")
-    few = _meeting(open_tiles.join(large, "shingle", "left_anti")).select("a", "b")
+    few = _once(_meeting(open_tiles.join(large, "shingle", "left_anti")))
     many = _meeting(open_tiles.join(large, "shingle", "left_semi").join(chosen.select("set", "size", *_short("bits")), "set"))
     differing = reduce(add, (F.bit_count(F.col(f"a_bits{i}").bitwiseXOR(F.col(f"b_bits{i}"))) for i in range(SHORT)))
-    many = many.where(_enough("a", "b", percent, differing)).select("a", "b")
+    many = _once(many.where(_enough("a", "b", percent, differing)))
     meeting = few.unionByName(many).distinct().join(described[0], "a").join(described[1], "b").where(_may_link("a", "b", percent))
     links = links.unionByName(_verified(meeting, held, n, percent))
 

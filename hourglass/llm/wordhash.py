@@ -13,6 +13,8 @@ from typing import NamedTuple
 import numpy as np
 
 CHUNK_BYTES = 1 << 20
+#: A space, which is never part of a word.
+OUTSIDE = 0x20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _PLACE = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
@@ -20,10 +22,10 @@ _BYTE = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def _fold(word_bytes: np.ndarray) -> np.ndarray:
-    """Table from byte to folded byte: A-Z become a-z, bytes outside words become 0."""
+    """Table from byte to folded byte: A-Z become a-z, bytes outside words become ``OUTSIDE``."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
-    table[~word_bytes[table]] = 0
+    table[~word_bytes[table]] = OUTSIDE
     return table
 
 
@@ -74,7 +76,7 @@ def chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
 def word_hashes(texts: list[bytes], fold: np.ndarray = SPACED) -> Words:
     """Hash the words of UTF-8 texts, lower-casing A-Z; ``fold`` says which bytes make words."""
     data = fold[np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)]
-    inside = data != 0
+    inside = data != OUTSIDE
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     powers = np.full(len(data), _ODD)
@@ -92,7 +94,7 @@ def word_hashes(texts: list[bytes], fold: np.ndarray = SPACED) -> Words:
 
 def word_counts(texts: list[bytes], fold: np.ndarray = SPACED) -> np.ndarray:
     """The number of words of each text."""
-    inside = fold[np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)] != 0
+    inside = fold[np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)] != OUTSIDE
     starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     return np.diff(np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths + 1)])))

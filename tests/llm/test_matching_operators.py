@@ -24,7 +24,7 @@ def _groups(texts, n=5, percent=75):
 def test_similar_documents_equal_brute_force(spark):
     draw = random.Random(4)
     passage = " ".join(f"p{i}" for i in range(50))
-    texts = [None, "", "two words", "Two WORDS", "two word"]
+    texts = [None, "", "two words", "Two WORDS", "two word", "zero\0byte in a word of six", "zero byte in a word of six"]
     for _ in range(12):
         words = [f"w{draw.randint(0, 5000)}" for _ in range(draw.randint(20, 150))]
         texts.append(" ".join(words))
@@ -34,6 +34,9 @@ def test_similar_documents_equal_brute_force(spark):
             words[draw.randrange(len(words))] = "changed"
             texts.append(" ".join(words))
         texts.append(f"{passage} {texts[-1]}")
+    # Many texts that share half their words and miss the threshold: they meet in many places and are never linked.
+    common = [f"c{i}" for i in range(60)]
+    texts += [" ".join([*common, *(f"own{i}x{j}" for j in range(draw.randint(14, 30)))]) for i in range(40)]
     rows = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, size string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(rows).collect()}
     assert got == _groups(texts)
