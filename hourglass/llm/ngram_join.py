@@ -216,11 +216,11 @@ def _open_tiles(banded: DataFrame, links: DataFrame) -> DataFrame:
     return saved(grouped.join(apart.select("shingle"), "shingle").select("shingle", "band", "set", "component"), "open-tiles")
 
 
-def _with_least_tiles(open_tiles: DataFrame) -> DataFrame:
-    """The tiles with the ``NAMED`` least shingles of each set's tiles as ``named``."""
+def _least_tiles(tiles: DataFrame) -> DataFrame:
+    """The ``NAMED`` least shingles of each set's tiles as ``named``."""
     place = F.row_number().over(Window.partitionBy("set").orderBy("shingle"))
-    least = open_tiles.select("set", "shingle", place.alias("place")).where(F.col("place") <= NAMED)
-    return open_tiles.join(least.groupBy("set").agg(F.collect_list("shingle").alias("named")), "set")
+    least = tiles.select("set", "shingle", place.alias("place")).where(F.col("place") <= NAMED)
+    return least.groupBy("set").agg(F.collect_list("shingle").alias("named"))
 
 
 def _meeting(tiles: DataFrame) -> DataFrame:
@@ -284,11 +284,12 @@ def similar_documents(df: DataFrame, n: int = 5, percent: int = 75, id_column: s
     strays = strays.join(described[0], "a").join(described[1], "b").where(_may_link("a", "b", percent))
     links = saved(links.unionByName(_verified(strays, held, n, percent)), "links")
 
-    open_tiles = saved(_with_least_tiles(_open_tiles(banded, links)), "named-tiles")
+    open_tiles = _open_tiles(banded, links)
     # Sets of large tiles take a short bitmap along, so that few pairs come out; in small tiles pairs are fewer than bitmaps.
     large = open_tiles.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") >= CROWD).select("shingle")
-    few = _once(_meeting(open_tiles.join(large, "shingle", "left_anti")))
-    many = _meeting(open_tiles.join(large, "shingle", "left_semi").join(chosen.select("set", "size", *_short("bits")), "set"))
+    few = _meeting(open_tiles.join(large, "shingle", "left_anti")).select("a", "b")
+    crowds = open_tiles.join(large, "shingle", "left_semi")
+    many = _meeting(crowds.join(_least_tiles(crowds), "set").join(chosen.select("set", "size", *_short("bits")), "set"))
     differing = reduce(add, (F.bit_count(F.col(f"a_bits{i}").bitwiseXOR(F.col(f"b_bits{i}"))) for i in range(SHORT)))
     many = _once(many.where(_enough("a", "b", percent, differing)))
     meeting = few.unionByName(many).distinct().join(described[0], "a").join(described[1], "b").where(_may_link("a", "b", percent))
