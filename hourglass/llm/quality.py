@@ -53,11 +53,12 @@ def fit(texts: list[str], labels: list[int], dictionary_bytes: int = 64 << 10) -
     """Build the dictionaries from every other row and fit the curve on the rest.
 
     The curve is a logistic regression with a small ridge, so it stays finite
-    when the classes do not overlap.  Both labels must occur at least twice.
+    when the classes do not overlap.  Where either label occurs less than twice,
+    nothing can be learned from texts: every score is the smoothed share of label 1.
     """
     rows = {label: [t for t, own in zip(texts, labels, strict=True) if own == label] for label in (0, 1)}
     if min(map(len, rows.values())) < 2:
-        raise ValueError("a quality model needs two examples of each label at least")
+        return Model(b" " * 8, b" " * 8, (0.0, 0.0, float(np.log((len(rows[1]) + 1) / (len(rows[0]) + 1)))))
     good, bad = (_dictionary(rows[label][::2], dictionary_bytes) for label in (1, 0))
     compressors = _compressor(good), _compressor(bad)
     held = [(sizes(t, *compressors), label) for label in (0, 1) for t in rows[label][1::2]]

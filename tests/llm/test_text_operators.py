@@ -69,6 +69,12 @@ def test_plan_without_short_pieces():
     assert 10_000 >= plan.sequences >= sum(k * n for k, n in histogram.items()) / 2048
 
 
+def test_quality_without_labels_is_the_same_everywhere(odd):
+    for labels, share in (([], 0.5), ([1, 1, 1], 0.8), ([0, 1], 0.5)):
+        scores = {r.score for r in quality.score(odd, quality.fit(["some text"] * len(labels), labels)).collect()}
+        assert len(scores) == 1 and scores.pop() == pytest.approx(share)
+
+
 def test_quality_is_learned_and_total(spark, odd):
     draw = random.Random(2)
     words = ["river", "stone", "winter", "letter", "garden", "music"]
