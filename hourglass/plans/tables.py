@@ -130,7 +130,7 @@ def append_readings_evolving(spark: SparkSession, folder: str, split: str = APPE
     later = msgs.where(F.col("timestamp") >= _ts(split))
     readings2 = later.select(
         codec.lenient_reading(codec.untyped_reading(codec.utf8("value")), codec.utf8("value")).alias("r"),
-        F.from_json(codec.utf8("value"), "seq bigint").getField("seq").alias("seq"),
+        codec.json_object(codec.utf8("value"), "seq bigint").getField("seq").alias("seq"),
     ).select(*[F.col(f"r.{f}").alias(f) for f in READING_FIELDS], "seq")
     readings2.write.mode("append").option("mergeSchema", "true").parquet(path)
     return spark.read.option("mergeSchema", "true").parquet(path).select(*READING_FIELDS, "seq")

@@ -102,3 +102,8 @@ def test_keyed_json_round_trip(spark):
     assert a == b
     keys = sorted([r[0] for r in keyed.select(F.col("key").cast("string")).collect()], key=str)
     assert keys.count(None) == 1
+
+
+def test_text_behind_an_object_makes_all_fields_null(spark):
+    row = spark.createDataFrame([('{"seq": 5} x',), ('{"seq": 5} ',)], "t string")
+    assert [r[0] for r in row.select(codec.json_object(F.col("t"), "seq bigint").getField("seq")).collect()] == [None, 5]
