@@ -25,6 +25,10 @@ _SIGNS = ("*", "#", "//", ";")
 _SPACE = r"(?:\s+(?:(?:\*|#|//|;)\s+)?)"
 
 
+#: Stands in names that are clear without the word only where a notice surrounds them.
+_MAYBE = "(?: licen[sc]e)?"
+
+
 def _gnu(name: str, version: str) -> str:
     """A GNU licence with its version behind it, as in the standard header too, or before it."""
     name = f"gnu {name} licen[sc]e"
@@ -104,9 +108,11 @@ BODIES = [
 #: How a notice can stand around a licence's name: the expression, and how sure it makes that the text is under the licence.
 FORMS = [
     (r"spdx-license-identifier: ?{id}(?![\w.])", 1.0),
-    (r"(?:licen[sc]ed|released|distributed|available|published|provided|made available)(?: \w+)? under (?:the )?(?:terms of )?(?:the )?(?:{name}|{id})(?![\w.]*\d)", 0.95),
-    (r"(?:subject to|governed by|covered by|under) (?:the )?(?:terms of )?(?:the )?{name}(?![\w.]*\d)", 0.8),
-    (r"{name}(?![\w.]*\d)", 0.6),
+    (r"(?:licen[sc]ed|released|distributed|available|published|provided|made available)(?: \w+)? under (?:the )?(?:terms of )?(?:the )?(?:{name}|{id})(?!\w)(?![\w.]*\d)", 0.95),
+    (r"(?:subject to|governed by|covered by|under) (?:the )?(?:terms of )?(?:the )?{name}(?!\w)(?![\w.]*\d)", 0.8),
+    (r"(?<!\w)licen[sc]e: ?{name}(?!\w)(?![\w.]*\d)", 0.8),
+    # Without a notice around it, a name must say that it is one of a licence: an Apache web server is none.
+    (r"(?<!\w){full}(?!\w)(?![\w.]*\d)", 0.6),
 ]
 
 
@@ -123,7 +129,7 @@ class Rule(NamedTuple):
 def rules() -> list[Rule]:
     """Licence bodies, then every licence in every form, surest form first."""
     named = [*LICENSES, *((f"CC-{term}-{v}", c, rf"(?:creative commons|cc) (?:{words}|{term.lower()}){_V} ?{re.escape(v)}") for c in ("cc ", "creative commons") for term, words in CC_TERMS.items() for v in CC_VERSIONS)]
-    noticed = [(label, keyword, form.replace("{id}", re.escape(label.lower())).replace("{name}", f"(?:{name})"), score) for form, score in FORMS for label, keyword, name in named]
+    noticed = [(label, keyword, form.replace("{id}", re.escape(label.lower())).replace("{name}", f"(?:{name})").replace("{full}", f"(?:{name.replace(_MAYBE, ' licen[sc]e')})"), score) for form, score in FORMS for label, keyword, name in named]
     bodies = [(*body, 0.9) for body in BODIES]
     return [Rule(label, keyword, re.compile(pattern.replace(" ", _SPACE)), score) for label, keyword, pattern, score in bodies + noticed]
 

@@ -152,6 +152,14 @@ def test_items_are_found_with_every_fifth_word_replaced(spark):
     assert [(r.doc_id, r.item_id, r.score) for r in found] == [(0, 0, (2 * 32 - 7) / 80)]
 
 
+def test_everyday_words_are_no_licences():
+    # Made up for this test.
+    texts = ["please submit license agreement", "misc license terms", "unlicensed software", "Apache 2 web server", "a new BSD release came out"]
+    assert {t: [d.label for d in licenses.detect(t)] for t in texts} == {t: [] for t in texts}
+    texts = {"License: BSD 3-Clause": "BSD-3-Clause", "the Apache License 2.0.": "Apache-2.0", "(MIT License)": "MIT", "licensed under Apache 2.0": "Apache-2.0"}
+    assert {t: [d.label for d in licenses.detect(t)] for t in texts} == {t: [label] for t, label in texts.items()}
+
+
 def test_word_pair_scores_leave_the_document_out(spark, odd):
     rows = spark.createDataFrame([(0, "a b a b"), (1, "a b"), (2, "a c"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in ngram_model.score_texts(rows).collect()}
