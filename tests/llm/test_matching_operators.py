@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from hourglass.llm import ngram_join, personal_data, vector_search
+from hourglass.llm import decontaminate, ngram_join, personal_data, vector_search
 
 
 def _groups(texts, n=5, percent=75):
@@ -90,3 +90,38 @@ def test_revealing_terms_are_found_in_whole_texts(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     clean = {r.doc_id: r.text for r in personal_data.sanitize_documents(rows).collect()}
     assert clean == {i: t.replace("Zorblax", "").replace("ZORBLAX", "").replace("zb@example.org", "[EMAIL]") for i, t in enumerate(texts)}
+
+
+def _alignment(item, words):
+    """The best local alignment, cell by cell."""
+    above, best = [0] * (len(words) + 1), 0
+    for one in item:
+        row = [0]
+        for j, other in enumerate(words):
+            row.append(max(0, above[j] + (2 if one == other else -1), above[j + 1] - 1, row[j] - 1))
+        best, above = max(best, *row), row
+    return best / (2 * len(item))
+
+
+def test_test_items_equal_full_alignment(spark):
+    # Made up for this test: copies with more and more words changed, added and left out, among common words.
+    draw = random.Random(8)
+    common = [f"c{i}" for i in range(12)]
+    items = [[draw.choice([*common, f"w{draw.randint(0, 500)}"]) for _ in range(size)] for size in [3, 4, 5, 5, 6, 8, 11, 17, 30, 40, 40]]
+    items += [["same"] * 7, ["a", "b"], []]
+    texts = [[], ["c1"]]
+    for item in items * 8:
+        copy = []
+        for word in item:
+            edit = draw.random() * draw.choice([1, 2, 4])
+            copy += [word] if edit > 0.45 else draw.choice([[], ["new"], [word, "new"], ["new", word]])
+        texts.append([*draw.choices(common, k=draw.randint(0, 30)), *copy, *draw.choices(common, k=draw.randint(0, 30))])
+    texts.append([w for i, word in enumerate(items[-4]) for w in ([word, "added"] if i % 2 else [word])])
+    texts.append(["c1", *items[2][:2], "changed", *items[2][3:]])
+    documents = spark.createDataFrame([(i, " ".join(t), "clash") for i, t in enumerate(texts)] + [(-1, None, None)], "doc_id long, text string, score string")
+    held = spark.createDataFrame([*((i, " ".join(t)) for i, t in enumerate(items)), (-1, None)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in decontaminate.find_test_items(documents, held).collect()}
+    want = {(d, i): _alignment(item, text) for d, text in enumerate(texts) for i, item in enumerate(items) if len(item) > 2}
+    assert got == {k: score for k, score in want.items() if score >= (0.6 if len(items[k[1]]) > 3 else 5 / 6)}
+    assert len({i for _, i in got}) == 12 and len(got) > 60
+    assert decontaminate.find_test_items(documents.limit(0), held).count() == decontaminate.find_test_items(documents, held.limit(0)).count() == 0
