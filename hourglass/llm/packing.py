@@ -7,6 +7,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -130,8 +131,8 @@ class Plan(NamedTuple):
 def plan_sequences(histogram: dict[int, int], capacity: int) -> Plan:
     """Place every piece of a length histogram; its size is bounded by ``capacity``, whatever the number of pieces.
 
-    The linear program is solved and rounded down for what is left until that
-    places little more; the rest is filled best-fit, longest first.
+    The linear program is solved and rounded for what is left until that places
+    little more; the rest is filled best-fit, longest first.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, count in histogram.items():
@@ -150,12 +151,15 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> Plan:
         sequences += times
 
     before = None
-    while left.sum() > 8 * capacity and (before is None or left.sum() < 0.7 * before):
+    while left.any() and (before is None or left.sum() < 0.7 * before):
         before = left.sum()
         for lengths, times in fractional_packing(left.astype(float), capacity):
+            kinds, counts = np.unique(lengths, return_counts=True)
+            # Rounded up as far as there are pieces: rounded down, a short table would place none.
+            whole = min(ceil(times), int((left[kinds] // counts).min())) if len(kinds) else 0
             # Nearly full sequences only: what fits badly now may fit with the rest.
-            if int(times) and lengths.sum() >= 0.995 * capacity:
-                place(lengths, int(times))
+            if whole and lengths.sum() >= 0.995 * capacity:
+                place(lengths, whole)
     while left.any():
         lengths, room, have = [], capacity, left.copy()
         while room and len(fits := np.flatnonzero(have[: room + 1])):

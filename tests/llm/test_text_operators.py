@@ -61,6 +61,12 @@ def test_plan_is_close_to_full():
     assert plan.sequences <= 1.01 * sum(k * n for k, n in histogram.items()) / 256 + 1
 
 
+def test_plan_of_few_pieces_is_best():
+    # Longest first would put two pieces of 4 together and need a third sequence.
+    assert packing.plan_sequences({4: 2, 3: 4}, 10).sequences == 2
+    assert packing.plan_sequences({}, 10).sequences == 0
+
+
 def test_plan_without_short_pieces():
     plan = packing.plan_sequences({1000: 20_001}, 2048)
     assert plan.sequences == 10_001
