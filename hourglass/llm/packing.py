@@ -7,7 +7,6 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -132,13 +131,13 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> Plan:
     """Place every piece of a length histogram; its size is bounded by ``capacity``, whatever the number of pieces.
 
     The linear program is solved and rounded for what is left until that places
-    little more; the rest is filled best-fit, longest first.
+    little more, or a tenth of the pieces is left; these are filled best-fit, longest first.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, count in histogram.items():
         left[length] = count
     used = np.zeros(capacity + 1, np.int64)
-    runs, sequences = [], 0
+    runs, sequences, total = [], 0, left.sum()
 
     def place(lengths: np.ndarray, times: int) -> None:
         nonlocal sequences
@@ -151,12 +150,14 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> Plan:
         sequences += times
 
     before = None
-    while left.any() and (before is None or left.sum() < 0.7 * before):
+    while left.sum() > total // 10 and (before is None or left.sum() < 0.7 * before):
         before = left.sum()
-        for lengths, times in fractional_packing(left.astype(float), capacity):
+        solution = fractional_packing(left.astype(float), capacity)
+        # Rounding down never asks for more pieces than there are, but in a short table it may place none.
+        down = max(times for _, times in solution) >= 1
+        for lengths, times in solution:
             kinds, counts = np.unique(lengths, return_counts=True)
-            # Rounded up as far as there are pieces: rounded down, a short table would place none.
-            whole = min(ceil(times), int((left[kinds] // counts).min())) if len(kinds) else 0
+            whole = int(times) if down else min(round(times), int((left[kinds] // counts).min()))
             # Nearly full sequences only: what fits badly now may fit with the rest.
             if whole and lengths.sum() >= 0.995 * capacity:
                 place(lengths, whole)
