@@ -10,6 +10,7 @@ from hourglass.operators import readings as rd
 from hourglass.plans.readings import clean_readings
 from hourglass.session import ensure_utc, scratch_dir
 from hourglass.sources import sinks, tables
+from hourglass.streaming import rolling
 
 _KEEP = ("topic", "partition", "offset")
 _LOOKUP_COLUMNS = ["sensor_id", "sensor_type", "location", "value", "unit", "timestamp", "partition", "offset",
@@ -102,12 +103,21 @@ def alert_day_folders(spark: SparkSession, folder: str, out_dir: str | None = No
             .groupBy("dt").agg(F.count(F.lit(1)).alias("alert_count")))
 
 
-def alert_file_rolling(spark: SparkSession, folder: str, lines_per_file: int = sinks.ALERT_LINES_PER_FILE,
+def alert_file_rolling(spark: SparkSession, folder: str, limits: rolling.Limits = rolling.Limits(),
                        out_dir: str | None = None) -> DataFrame:
-    """Write alert files rolled at ``lines_per_file`` lines and report each file's size in lines."""
+    """Write the alerts of the stored topic into files that close by size, age or idle time, and report each file.
+
+    Alerts count as detected when their message arrived, as if the job had run then.
+    """
     ensure_utc(spark)
     out_dir = out_dir or scratch_dir(spark, "alerts-rolled")
-    sinks.write_alert_files(_alerts(spark, folder), out_dir, batch_id=0, max_records_per_file=lines_per_file)
-    files = sinks.read_alert_files(spark, out_dir)
-    return (files.groupBy("dt", "file")
-            .agg(F.count(F.lit(1)).alias("line_count"), F.sum(F.octet_length("value") + 1).alias("bytes")))
+    arrived = tables.sensor_messages(spark, folder).withColumn("arrived", F.col("timestamp"))
+    accepted = rd.accepted(rd.strict_decode(arrived, keep=(*_KEEP, "arrived")))
+    alerts = al.alerts_from_strict(accepted, tables.type_bands(spark, folder), F.col("arrived"), (*_KEEP, "arrived"))
+    lines = alerts.select(F.substring("detectedAt", 1, 10).alias("dt"), al.alert_json(alerts).alias("value"), F.col("arrived").alias("at"))
+    closed = scratch_dir(spark, "alerts-closed")
+    rolling.roll_stored(lines, limits).write.parquet(closed)
+    files = spark.read.schema(rolling.CLOSED).parquet(closed)
+    rolling.write_closed(files, out_dir)
+    return files.select("dt", "line_count", "bytes", F.timestamp_millis("opened_ms").alias("opened_at"),
+                        F.timestamp_millis("closed_ms").alias("closed_at"), "closed_by")

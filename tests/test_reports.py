@@ -7,6 +7,7 @@ import pytest
 
 from hourglass.functions import codec
 from hourglass.plans import alerting, messages, readings
+from hourglass.streaming.rolling import Limits
 from tests.conftest import data_dir
 
 
@@ -32,11 +33,21 @@ def test_daily_estimates_lie_near_the_exact_counts(spark, folder):
     assert all(abs(estimates[day] - len(own)) <= max(1, 0.05 * len(own)) for day, own in days.items())
 
 
-def test_alert_files_hold_every_alert_and_roll_at_their_limit(spark, folder, tmp_path):
+def test_alert_files_hold_every_alert(spark, folder, tmp_path):
     alerts = Counter(r.alertId for r in alerting.sensor_alerts(spark, folder).collect())
     written = alerting.alert_day_folders(spark, folder, str(tmp_path / "days")).collect()
     assert sum(r.alert_count for r in written) == alerts.total()
     lines = [line for path in (tmp_path / "days").glob("dt=*/batch=*/*.txt") for line in path.read_text().splitlines()]
     assert Counter(json.loads(line)["alertId"] for line in lines) == alerts
-    files = alerting.alert_file_rolling(spark, folder, 50, str(tmp_path / "rolled")).collect()
-    assert sum(f.line_count for f in files) == alerts.total() and max(f.line_count for f in files) == 50
+
+
+def test_alert_files_roll_by_size_age_and_idle_time(spark, folder, tmp_path):
+    limits = Limits(max_bytes=500, max_age_ms=12 * 3_600_000, max_idle_ms=8 * 3_600_000)
+    files = alerting.alert_file_rolling(spark, folder, limits, str(tmp_path / "rolled")).collect()
+    alerts = Counter(r.alertId for r in alerting.sensor_alerts(spark, folder).collect())
+    texts = [path.read_text() for path in (tmp_path / "rolled").glob("dt=*/batch=*/*.txt")]
+    assert Counter(json.loads(line)["alertId"] for text in texts for line in text.splitlines()) == alerts
+    assert sorted((len(t.splitlines()), len(t.encode())) for t in texts) == sorted((f.line_count, f.bytes) for f in files)
+    assert {"size", "idle"} <= {f.closed_by for f in files}
+    assert all((f.bytes >= 500) == (f.closed_by == "size") for f in files)
+    assert all((f.closed_at - f.opened_at).total_seconds() <= 12 * 3600 for f in files)
