@@ -185,7 +185,7 @@ def phrase_places(text: str, phrases: dict[str, str]) -> list[tuple[str, int]]:
     for phrase, label in phrases.items():
         first, *rest = phrase.split()
         at = -1
-        while first in words[at + 1 :]:
+        for _ in range(words.count(first)):
             at = words.index(first, at + 1)
             if words[at + 1 : at + 1 + len(rest)] == rest:
                 out.append((label, at))

@@ -166,6 +166,15 @@ def test_everyday_words_are_no_licences():
     assert {t: [d.label for d in licenses.detect(t)] for t in texts} == {t: [label] for t, label in texts.items()}
 
 
+def test_phrases_are_found_at_every_place():
+    draw = random.Random(9)
+    words = draw.choices(["mit", "MIT", "license", "general", "public", "x"], k=3000)
+    phrases = {"mit license": "mit", "general public license": "gpl", "x x": "twice"}
+    want = [(label, i) for i in range(3000) for phrase, label in phrases.items() if " ".join(words[i : i + len(phrase.split())]).lower() == phrase]
+    assert licenses.phrase_places(" - ".join(words), phrases) == want
+    assert licenses.phrase_places("mit " * 200_000 + "license", phrases) == [("mit", 199_999)]
+
+
 def test_word_pair_scores_leave_the_document_out(spark, odd):
     rows = spark.createDataFrame([(0, "a b a b"), (1, "a b"), (2, "a c"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in ngram_model.score_texts(rows).collect()}
