@@ -80,8 +80,12 @@ def frequent_shingles(texts: DataFrame, n: int) -> Late:
         held, size = [], 0
 
         def frequent() -> pd.DataFrame:
-            shingles, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
-            return pd.DataFrame({"shingle": shingles[counts >= LOCAL].view(np.int64), "documents": counts[counts >= LOCAL]})
+            shingles = np.concatenate([np.empty(0, np.uint64), *held])
+            held.clear()
+            shingles.sort()
+            first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[: len(shingles)])
+            counts = np.diff(first, append=len(shingles))
+            return pd.DataFrame({"shingle": shingles[first[counts >= LOCAL]].view(np.int64), "documents": counts[counts >= LOCAL]})
 
         for batch in batches:
             for own in _sets(batch["text"].tolist(), n):
@@ -89,7 +93,7 @@ def frequent_shingles(texts: DataFrame, n: int) -> Late:
                 size += len(own)
                 if size >= BLOCK:
                     yield frequent()
-                    held, size = [], 0
+                    size = 0
         yield frequent()
 
     counts = texts.select("text").mapInPandas(counted, "shingle long, documents long").groupBy("shingle").agg(F.sum("documents").alias("documents"))
@@ -250,8 +254,10 @@ def similar_documents(df: DataFrame, n: int = 5, percent: int = 75, id_column: s
     results, and a null id never names a component of others.
 
     Copies count once.  First every set is compared with two sets of each of its
-    tiles, and strays with one more drawn at random, which ties large groups of near copies together; sets that still lie apart meet tile by tile.  No pair within a group
-    that is already tied is formed, and none across groups is left out.
+    tiles, which is all there is to do for tiles of two.  Strays in larger ones are compared
+    with one more drawn at random, which ties large groups of near copies together; sets that
+    still lie apart meet tile by tile.  No pair within a group that is already tied is formed,
+    and none across groups is left out.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = df.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(F.col(id_column), text).alias("key"))
@@ -268,11 +274,14 @@ def similar_documents(df: DataFrame, n: int = 5, percent: int = 75, id_column: s
     held = saved(texts.join(chosen.select("key", "set"), "key").dropDuplicates(["set"]).select("set", "text"), "set-texts")
     described = [chosen.select(F.col("set").alias(s), F.col("size").alias(f"{s}_size"), F.col("bits").alias(f"{s}_bits")) for s in "ab"]
 
-    banded = tiles.join(chosen.select("set", "band", "tiles"), "set")
+    held_by = tiles.groupBy("shingle").agg(F.min("set").alias("a"), F.max("set").alias("b"), F.count("*").alias("sets"))
+    twos = held_by.where("sets = 2").select("a", "b").distinct()
+    banded = tiles.join(held_by.where("sets > 2").select("shingle"), "shingle").join(chosen.select("set", "band", "tiles"), "set")
+    banded = saved(banded, "larger-tiles")
     # Edits bring shingles that no other set has, so the text that others were copied from stands in most tiles.
     ends = banded.groupBy("shingle", "band").agg(F.max_by("set", F.struct("tiles", "set")).alias("origin"), F.max("set").alias("most"))
     stars = banded.join(ends, ["shingle", "band"]).select("set", F.explode(F.array("origin", "most")).alias("end")).where("set != end")
-    stars = stars.select(F.least("set", "end").alias("a"), F.greatest("set", "end").alias("b")).distinct()
+    stars = stars.select(F.least("set", "end").alias("a"), F.greatest("set", "end").alias("b")).unionByName(twos).distinct()
     stars = stars.join(described[0], "a").join(described[1], "b").where(_may_link("a", "b", percent))
     links = saved(_verified(stars, held, n, percent), "links")
 
@@ -285,14 +294,11 @@ def similar_documents(df: DataFrame, n: int = 5, percent: int = 75, id_column: s
     links = saved(links.unionByName(_verified(strays, held, n, percent)), "links")
 
     open_tiles = _open_tiles(banded, links)
-    # Sets of large tiles take a short bitmap along, so that few pairs come out; in small tiles pairs are fewer than bitmaps.
-    large = open_tiles.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") >= CROWD).select("shingle")
-    few = _meeting(open_tiles.join(large, "shingle", "left_anti")).select("a", "b")
-    crowds = open_tiles.join(large, "shingle", "left_semi")
-    many = _meeting(crowds.join(_least_tiles(crowds), "set").join(chosen.select("set", "size", *_short("bits")), "set"))
+    # Sets take a short bitmap along, so that few pairs come out of a tile.
+    described_tiles = open_tiles.join(_least_tiles(open_tiles), "set").join(chosen.select("set", "size", *_short("bits")), "set")
     differing = reduce(add, (F.bit_count(F.col(f"a_bits{i}").bitwiseXOR(F.col(f"b_bits{i}"))) for i in range(SHORT)))
-    many = _once(many.where(_enough("a", "b", percent, differing)))
-    meeting = few.unionByName(many).distinct().join(described[0], "a").join(described[1], "b").where(_may_link("a", "b", percent))
+    meeting = _once(_meeting(described_tiles).where(_enough("a", "b", percent, differing))).distinct()
+    meeting = meeting.join(described[0], "a").join(described[1], "b").where(_may_link("a", "b", percent))
     links = links.unionByName(_verified(meeting, held, n, percent))
 
     members = rows.select("id", "key").join(signed.select("key", "size", "set").distinct(), "key")

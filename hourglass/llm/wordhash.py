@@ -12,7 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
+#: Arrays of eight bytes for each byte of text still fit a core's cache.
+CHUNK_BYTES = 1 << 18
 #: A space, which is never part of a word.
 OUTSIDE = 0x20
 _ODD = np.uint64(0x9E3779B97F4A7C15)

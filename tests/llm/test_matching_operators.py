@@ -42,6 +42,23 @@ def test_similar_documents_equal_brute_force(spark):
     assert got == _groups(texts)
 
 
+def test_sets_that_share_a_passage_with_one_other_are_compared_once(spark, monkeypatch):
+    left = []
+
+    def counted(df, label, saved=ngram_join.saved):
+        out = saved(df, label)
+        if label == "open-tiles":
+            left.append(out.count())
+        return out
+
+    monkeypatch.setattr(ngram_join, "saved", counted)
+    # Made up: texts in twos with half of their words in common, which is too little for a link.
+    texts = [" ".join([*(f"shared{i // 2}x{j}" for j in range(40)), *(f"own{i}x{j}" for j in range(40))]) for i in range(12)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.component_id == r.doc_id for r in ngram_join.similar_documents(rows).collect())
+    assert left == [0, 0]
+
+
 def test_bitmaps_never_overstate_a_difference():
     draw = np.random.default_rng(5)
     for size in (1, 31, 32, 500):
