@@ -49,9 +49,9 @@ def _wall_clock():
     return F.lit(datetime.now(timezone.utc)).cast("timestamp")
 
 
-def _write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Idempotent write: replaces exactly the partitions present in ``df``, about one file each."""
-    (df.hint("rebalance", *partition_by)
+def _write_partitioned(df: DataFrame, path: str, partition_by: list[str], gathered: bool = True) -> None:
+    """Idempotent write: replaces exactly the partitions present in ``df``, about one file each if ``gathered``."""
+    ((df.hint("rebalance", *partition_by) if gathered else df)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -95,7 +95,8 @@ def _accumulate(spark: SparkSession, readings: DataFrame, table: str, state_dir:
              .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .observe(seen, F.count(F.lit(1)).alias("groups"),
                       F.collect_set(F.col("window_date").cast("string")).alias("days")))
-    _write_partitioned(parts, f"{state_dir}/{PARTIALS}", ["window_date", "batch_id"])
+    # Nearly all partials of a batch are of one day, so the tasks that made them write them.
+    _write_partitioned(parts, f"{state_dir}/{PARTIALS}", ["window_date", "batch_id"], gathered=False)
     metrics = seen.get
     if metrics["days"]:
         stored = read_partials(spark, state_dir, sorted(metrics["days"]))
