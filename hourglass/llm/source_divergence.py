@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.llm.storage import saved
+from hourglass.session import limit_batches
 
 #: Shares are whole numbers of this fraction of all occurrences; each kept term counts as seen so often more.
 PARTS, SMOOTHING = 10**9, 5
@@ -41,7 +42,8 @@ def term_counts(texts: DataFrame) -> DataFrame:
         counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
         def rows() -> Iterator[pd.DataFrame]:
-            for (lang, source), (n, docs) in counts.items():
+            while counts:  # what has moved on is no longer held
+                (lang, source), (n, docs) = counts.popitem()
                 if n:
                     yield pd.DataFrame({"lang": lang, "source": source, "term": [t.decode() for t in n], "count": list(n.values()), "documents": [docs[t] for t in n]})
 
@@ -53,7 +55,6 @@ def term_counts(texts: DataFrame) -> DataFrame:
                 docs.update(set(terms))
             if sum(len(n) for n, _ in counts.values()) >= HELD:
                 yield from rows()
-                counts.clear()
         yield from rows()
 
     counts = texts.mapInPandas(counted, _COUNTED)
@@ -147,6 +148,7 @@ def compare_sources(df: DataFrame, least_documents: int = 30, k: int = 50, lang_
     The result has a row for every two sources of a language, so their names and
     totals, which tasks are sent, are fewer than its rows.
     """
+    limit_batches(df.sparkSession)
     texts = _texts(df, lang_column, source_column, text_column)
     by_term = term_counts(texts).groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("count").alias("total"), F.collect_list(F.struct("source", "count")).alias("counts"))
     kept = saved(by_term.where(F.col("documents") >= least_documents).drop("documents"), "kept-terms")
@@ -166,16 +168,15 @@ def compare_sources(df: DataFrame, least_documents: int = 30, k: int = 50, lang_
 
     reduced = _bands(k)
     bands = single.select("lang", "source", "term", "count", "total").mapInPandas(reduced, _BAND)
-    merged = bands.repartition("lang", "source").mapInPandas(reduced, _BAND)
 
     def surplus(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for (lang, source), rows in batch.groupby(["lang", "source"]):
-                own = shares(rows["count"].to_numpy(), groups[lang][source], terms[lang])
-                value = own - shares(rows["total"].to_numpy(), sum(groups[lang].values()), terms[lang])
-                yield rows.assign(item=rows["term"], value=value).loc[value > 0, ["lang", "source", "item", "value"]]
+        for rows in reduced(batches):  # one group each
+            lang, source = rows["lang"].iloc[0], rows["source"].iloc[0]
+            own = shares(rows["count"].to_numpy(), groups[lang][source], terms[lang])
+            value = own - shares(rows["total"].to_numpy(), sum(groups[lang].values()), terms[lang])
+            yield rows.assign(item=rows["term"], value=value).loc[value > 0, ["lang", "source", "item", "value"]]
 
-    marking = merged.mapInPandas(surplus, "lang string, source string, item string, value long")
+    marking = bands.repartition("lang", "source").mapInPandas(surplus, "lang string, source string, item string, value long")
     marking = marking.withColumn("rank", _ranked(marking)).where(F.col("rank") <= k)
     parts = [rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank") for part, rows in (("pair", pairs.withColumn("rank", _ranked(pairs))), ("term", marking))]
     return parts[0].unionByName(parts[1])

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(app_name: str = "hourglass", master: str | None = None, **conf: str) -> SparkSession:
@@ -50,6 +51,16 @@ def ensure_utc(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of 4 MB at most, unless the session has a limit of its own.
+
+    Spark's default of 64 MB takes several times as much again in each Python
+    worker, which keeps it for all later tasks.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
