@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from hourglass.llm import source_divergence
+from hourglass.llm import ngram_join, source_divergence
 
 
 def _largest_batch(documents):
@@ -14,7 +14,7 @@ def _largest_batch(documents):
     return documents.select("text").mapInPandas(sizes, "size long").groupBy().max("size").first()[0]
 
 
-@pytest.mark.parametrize("operator", [source_divergence.compare_sources])
+@pytest.mark.parametrize("operator", [source_divergence.compare_sources, ngram_join.similar_documents])
 def test_texts_reach_python_in_small_batches(spark, operator):
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(name, None)
