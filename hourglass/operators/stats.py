@@ -133,58 +133,40 @@ def partial_moments(readings: DataFrame, window: str = "1 hour", keys: list[str]
     return out.select("window_start", _window_end("window_start", width), *keys, *PARTIAL_COLUMNS)
 
 
-def combine_partials(partials: DataFrame, keys: list[str], extra_aggs: list[Column] | None = None) -> DataFrame:
-    """Recombine partials grouped by ``keys`` into avg/min/max/stddev/count.
+def merged_moments(partials: DataFrame, keys: list[str], extra_aggs: list[Column] | None = None) -> DataFrame:
+    """Partials of any split of the readings as one row for each of ``keys``, in which null equals null.
 
     Two passes over the partials of a key: the combined mean first, then the
-    between-batch spread ``sum n * (mean - M)^2`` against it.  Groups with no
-    non-null value get null statistics; fewer than two values give a null
-    deviation.  NaN propagates as in a direct aggregate.
+    between-batch spread ``sum n * (mean - M)^2`` against it.  The mean of a
+    single partial stays as it is, to the last bit.  NaN propagates as in a
+    direct aggregate.
     """
     w = Window.partitionBy(*keys)
-    weighted = F.sum(F.when(F.col("n") > 0, F.col("n") * F.col("mean"))).over(w)
-    with_mean = partials.withColumn("_M", F.try_divide(weighted, F.sum("n").over(w)))
-    spread = F.when(F.col("n") > 0,
-                    F.coalesce(F.col("m2"), F.lit(0.0)) + F.col("n") * F.pow(F.col("mean") - F.col("_M"), 2))
-    aggs = [
-        F.first("_M").alias("avg_value"),
+    filled = F.col("n") > 0
+    weighted = F.try_divide(F.sum(F.when(filled, F.col("n") * F.col("mean"))).over(w), F.sum("n").over(w))
+    single = F.count(F.when(filled, 1)).over(w) == 1
+    mean = F.when(single, F.max(F.when(filled, F.col("mean"))).over(w)).otherwise(weighted)
+    spread = F.when(filled, F.coalesce(F.col("m2"), F.lit(0.0)) + F.col("n") * F.pow(F.col("mean") - F.col("_M"), 2))
+    return partials.withColumn("_M", mean).groupBy(*keys).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("n").alias("n"),
+        F.first("_M").alias("mean"),
+        F.sum(spread).alias("m2"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
-        F.when(F.sum("n") >= 2, F.sqrt(F.try_divide(F.sum(spread), F.sum("n") - 1))).alias("stddev_value"),
-        F.sum("rows").cast("bigint").alias("reading_count"),
-    ]
-    return with_mean.groupBy(*keys).agg(*aggs, *(extra_aggs or []))
-
-
-def merge_moments(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-    """Two sets of partials with one row per key (null equals null) as one; ``processed_at`` is the later one."""
-    one, other = a.alias("a"), b.alias("b")
-    same = reduce(lambda x, y: x & y, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys])
-
-    def both(column: str) -> tuple[Column, Column]:
-        return F.col(f"a.{column}"), F.col(f"b.{column}")
-
-    def total(column: str) -> Column:
-        return reduce(lambda x, y: x + y, [F.coalesce(c, F.lit(0)) for c in both(column)])
-
-    (n_a, n_b), (mean_a, mean_b) = both("n"), both("mean")
-    apart = mean_b - mean_a
-    shared = (n_a > 0) & (n_b > 0)
-    # A row of ``a`` always has a window, so a missing one tells that only ``b`` has the key.
-    key_columns = [F.when(F.col("a.window_start").isNotNull(), F.col(f"a.{k}")).otherwise(F.col(f"b.{k}")).alias(k) for k in keys]
-    return one.join(other, same, "full_outer").select(
-        *key_columns,
-        F.coalesce(*both("window_end")).alias("window_end"),
-        total("rows").alias("rows"),
-        total("n").alias("n"),
-        F.when(shared, mean_a + apart * n_b / (n_a + n_b)).otherwise(F.coalesce(mean_a, mean_b)).alias("mean"),
-        F.when(shared, total("m2") + apart * apart * n_a * n_b / (n_a + n_b)).otherwise(F.coalesce(*both("m2"))).alias("m2"),
-        F.least(*both("min_value")).alias("min_value"),
-        F.greatest(*both("max_value")).alias("max_value"),
-        F.greatest(*both("processed_at")).alias("processed_at"),
+        *(extra_aggs or []),
     )
 
 
+def combine_partials(partials: DataFrame, keys: list[str], extra_aggs: list[Column] | None = None) -> DataFrame:
+    """Recombine partials grouped by ``keys`` into avg/min/max/stddev/count.
+
+    Groups with no non-null value get null statistics; fewer than two values
+    give a null deviation.
+    """
+    return stats_of_moments(merged_moments(partials, keys, extra_aggs)).drop("rows", "n", "mean", "m2")
+
+
 def stats_of_moments(partials: DataFrame) -> DataFrame:
     """Mean, deviation and count from partials with one row per key."""
     deviation = F.when(F.col("n") >= 2, F.sqrt(F.col("m2") / (F.col("n") - 1)))

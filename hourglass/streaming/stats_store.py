@@ -7,14 +7,14 @@ backfill has counted.
 
 Files are only ever added, in four folders:
 
-``rows``         statistics with the moments that more readings merge into, by load, UTC day and sensor type
+``moments``      mergeable statistics of each load's own readings, by load, UTC day and sensor type
 ``counted``      ranges of offsets, by load
-``loads``        one small file for each finished load, which names the partitions it wrote; by generation
+``loads``        one small file for each finished load, by generation
 ``generations``  one small file for each load that replaced all contents
 
-A load writes new versions of the partitions it touches, from their current
-version and its own readings, so its work does not grow with the number of earlier
-loads.  Its last step adds the one file that makes it count.  So readers see the
+A load writes what its own readings give and nothing else, so late readings cost no
+more than others, and its work does not grow with what the table holds.  Readers
+merge the loads since the last compaction or backfill.  A load's last step adds the one file that makes it count.  So readers see the
 table before or after a load, a failed load leaves nothing visible, and earlier
 states stay readable.  There may be many readers, but one load at a time.
 """
@@ -37,11 +37,10 @@ from hourglass.schemas import HOURLY_STATS_COLUMNS, STATS_KEYS
 
 log = logging.getLogger(__name__)
 
-_LOADS = ("load string, kind string, batch_id bigint, batch_date date, message_count bigint, finished_at timestamp, "
-          "window_date date, sensor_type string")
-_ROWS = ("window_start timestamp, window_end timestamp, sensor_id string, location string, rows bigint, n bigint, "
-         "mean double, m2 double, min_value double, max_value double, processed_at timestamp, "
-         "load string, window_date date, sensor_type string")
+_LOADS = "load string, kind string, batch_id bigint, batch_date date, message_count bigint, finished_at timestamp"
+_MOMENTS = ("window_start timestamp, window_end timestamp, sensor_id string, location string, rows bigint, n bigint, "
+            "mean double, m2 double, min_value double, max_value double, processed_at timestamp, "
+            "load string, window_date date, sensor_type string")
 _COUNTED = "topic string, partition int, block bigint, first_offset bigint, last_offset bigint, backfilled boolean, load string"
 
 # The name of the time before anything was replaced.
@@ -93,9 +92,15 @@ class StatsStore:
     # Reading -------------------------------------------------------------------------------
 
     def _read(self, folders: list[str], schema: str, root: str) -> DataFrame:
-        """Files with a declared schema and the partition columns below ``root``; nothing there yet means no rows."""
+        """Files with a declared schema and the partition columns below ``root``."""
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{root}").parquet(*(f"{self.root}/{f}" for f in folders))
+
+    def _read_any(self, folder: str, schema: str, root: str) -> DataFrame:
+        """The same for a folder that may not be there yet, which means no rows."""
         try:
-            return self.spark.read.schema(schema).option("basePath", f"{self.root}/{root}").parquet(*(f"{self.root}/{f}" for f in folders))
+            return self._read([folder], schema, root)
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -103,46 +108,35 @@ class StatsStore:
 
     def _generation(self, as_of: str | None = None) -> str:
         """The newest load that replaced all contents, up to ``as_of``."""
-        found = self._read(["generations"], "generation string", "generations")
+        found = self._read_any("generations", "generation string", "generations")
         newest = (found if as_of is None else found.where(F.col("generation") <= as_of)).agg(F.max("generation")).first()[0]
         return newest or _FIRST
 
     def _log(self, as_of: str | None = None) -> DataFrame:
         """What was loaded since all contents were last replaced."""
         folder = f"loads/{self._generation(as_of)}"
-        found = self._read([folder], _LOADS, folder)
+        found = self._read_any(folder, _LOADS, folder)
         return found if as_of is None else found.where(F.col("load") <= as_of)
 
-    def _current(self, logged: DataFrame, touched: DataFrame | None = None) -> DataFrame:
-        """The newest version of every partition, or of those that ``touched`` names, with the moments of its rows.
+    def _names(self, logged: DataFrame) -> list[str]:
+        return [load for (load,) in logged.select("load").distinct().collect()]
 
-        Only the days that are needed are listed and read.
-        """
-        newest = logged.where("window_date is not null").groupBy(*tbl.PARTITION_COLUMNS).agg(F.max("load").alias("load"))
-        if touched is not None:
-            newest = tbl.in_partitions_of(newest, touched)
-        days = [f"rows/load={load}/window_date={day}" for load, day in newest.select("load", "window_date").distinct().collect()]
-        if not days:
-            return self.spark.createDataFrame([], _ROWS).drop("load")
-        r, v = self._read(days, _ROWS, "rows").alias("r"), newest.alias("v")
-        same = ((F.col("r.load") == F.col("v.load")) & (F.col("r.window_date") == F.col("v.window_date"))
-                & F.col("r.sensor_type").eqNullSafe(F.col("v.sensor_type")))
-        return r.join(v, same, "left_semi").drop("load")
+    def _merged(self, loads: list[str]) -> DataFrame:
+        """The moments of every hour and series over the given loads."""
+        stored = self._read([f"moments/load={load}" for load in loads], _MOMENTS, "moments")
+        return tbl.with_window_date(stats.merged_moments(stored, STATS_KEYS, [F.max(c).alias(c) for c in ("window_end", "processed_at")]))
 
     def _counted(self, loads: list[str]) -> DataFrame:
         """Ranges of offsets that the given loads counted."""
-        if not loads:
-            return self.spark.createDataFrame([], _COUNTED)
         return self._read([f"counted/load={load}" for load in loads], _COUNTED, "counted")
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table now, or as it stood right after the load ``as_of``."""
-        return stats.stats_of_moments(self._current(self._log(as_of))).select(*HOURLY_STATS_COLUMNS)
+        return stats.stats_of_moments(self._merged(self._names(self._log(as_of)))).select(*HOURLY_STATS_COLUMNS)
 
     def loads(self) -> DataFrame:
         """Every load so far: its name, kind, micro-batch, earliest broker day, messages and time."""
-        found = self._read(["loads/*"], _LOADS, "loads")
-        return found.where("window_date is null").drop(*tbl.PARTITION_COLUMNS)
+        return self._read_any("loads/*", _LOADS, "loads")
 
     # Loading -------------------------------------------------------------------------------
 
@@ -150,35 +144,30 @@ class StatsStore:
         last = logged.agg(F.max("load")).first()[0]
         return f"{int(last.split('-')[0]) + 1 if last else 0:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, ranges: DataFrame) -> None:
-        columns = [c for c in self.spark.createDataFrame([], _ROWS).columns if c != "load"]
-        (rows.select(*columns).hint("rebalance", *tbl.PARTITION_COLUMNS)
-         .write.partitionBy(*tbl.PARTITION_COLUMNS).parquet(f"{self.root}/rows/load={name}"))
+    def _write(self, name: str, moments: DataFrame, ranges: DataFrame) -> None:
+        columns = [c for c in self.spark.createDataFrame([], _MOMENTS).columns if c != "load"]
+        (moments.select(*columns).hint("rebalance", *tbl.PARTITION_COLUMNS)
+         .write.partitionBy(*tbl.PARTITION_COLUMNS).parquet(f"{self.root}/moments/load={name}"))
         ranges.select("topic", "partition", "block", "first_offset", "last_offset", "backfilled").write.parquet(f"{self.root}/counted/load={name}")
 
-    def _finish(self, name: str, kind: str, batch_id: int | None, counts: tuple, touched: DataFrame, generation: str) -> None:
+    def _finish(self, name: str, kind: str, batch_id: int | None, counts: tuple, generation: str) -> None:
         """Add the file that makes the load count; a new generation counts once it is named, too."""
-        head = self.spark.createDataFrame([(name, kind, batch_id, counts[1], counts[0], datetime.now(timezone.utc), None, None)], _LOADS)
-        written = touched.select(*tbl.PARTITION_COLUMNS).distinct().withColumn("load", F.lit(name))
-        head.unionByName(written, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(f"{self.root}/loads/{generation}")
+        load = self.spark.createDataFrame([(name, kind, batch_id, counts[1], counts[0], datetime.now(timezone.utc))], _LOADS)
+        load.coalesce(1).write.mode("append").parquet(f"{self.root}/loads/{generation}")
         if generation == name:
             self.spark.createDataFrame([(name,)], "generation string").coalesce(1).write.mode("append").parquet(f"{self.root}/generations")
         log.info("load %s (%s): %s messages", name, kind, counts[0])
 
     def _load(self, kind: str, messages: DataFrame, batch_id: int | None) -> None:
-        logged, replaces = self._log(), kind == "backfill"
-        name = self._next_name(logged)
+        replaces = kind == "backfill"
+        name = self._next_name(self._log())
         counts = tuple(messages.agg(F.count(F.lit(1)), F.min(F.to_date("timestamp"))).first())
         now = F.lit(datetime.now(timezone.utc)).cast("timestamp")
-        fresh = tbl.with_window_date(stats.partial_moments(rd.series_readings(messages)).withColumn("processed_at", now)).persist()
-        try:
-            if self.preview:
-                stats.stats_of_moments(fresh).select(*HOURLY_STATS_COLUMNS).show(self.preview, truncate=False)
-            rows = fresh if replaces else stats.merge_moments(self._current(logged, fresh), fresh, STATS_KEYS)
-            self._write(name, tbl.with_window_date(rows), offset_ranges(messages).withColumn("backfilled", F.lit(replaces)))
-            self._finish(name, kind, batch_id, counts, fresh, name if replaces else self._generation())
-        finally:
-            fresh.unpersist()
+        fresh = tbl.with_window_date(stats.partial_moments(rd.series_readings(messages)).withColumn("processed_at", now))
+        self._write(name, fresh, offset_ranges(messages).withColumn("backfilled", F.lit(replaces)))
+        if self.preview:
+            stats.stats_of_moments(self._merged([name])).select(*HOURLY_STATS_COLUMNS).show(self.preview, truncate=False)
+        self._finish(name, kind, batch_id, counts, name if replaces else self._generation())
 
     def _last_batch(self) -> int | None:
         return self._log().agg(F.max("batch_id")).first()[0]
@@ -209,18 +198,15 @@ class StatsStore:
     def backfill(self, topic: DataFrame, wanted: Column) -> None:
         """Replace all contents by the statistics of the topic's ``wanted`` messages and of all that were counted before."""
         wanted = F.coalesce(wanted, F.lit(False))
-        loads = [load for (load,) in self._log().select("load").distinct().collect()]
-        counted = in_ranges(topic.where(~wanted), self._counted(loads), inside=True)
+        counted = in_ranges(topic.where(~wanted), self._counted(self._names(self._log())), inside=True)
         self._load("backfill", topic.where(wanted).unionByName(counted), self._last_batch())
 
     def compact(self) -> None:
-        """Write the current contents and ranges once more, together, so that later loads and reads touch few files.
+        """Write the current contents and ranges once more, together, so that readers have little to merge and touch few files.
 
         Earlier states stay readable, and so do the files of readers that have begun.
         """
         logged = self._log()
-        name = self._next_name(logged)
-        loads = [load for (load,) in logged.select("load").distinct().collect()]
-        current = self._current(logged)
-        self._write(name, current, joined_ranges(self._counted(loads)))
-        self._finish(name, "compaction", self._last_batch(), (0, None), current, name)
+        name, loads = self._next_name(logged), self._names(logged)
+        self._write(name, self._merged(loads), joined_ranges(self._counted(loads)))
+        self._finish(name, "compaction", self._last_batch(), (0, None), name)

@@ -85,6 +85,16 @@ def test_earlier_states_stay_readable(spark, store):
     _same(store.read(), told)
 
 
+def test_a_late_reading_rewrites_nothing(spark, store):
+    first = envelope(spark, [reading(sensor_id=f"S{i}", timestamp="2025-03-03T01:00:00Z", value="1.0") for i in range(50)], 0)
+    late = envelope(spark, [_reading(1, "3.0")], 50)
+    store.load_batch(first, 0)
+    store.load_batch(late, 1)
+    stored = spark.read.parquet(f"{store.root}/moments").groupBy("load").count()
+    assert sorted(r["count"] for r in stored.collect()) == [1, 50]
+    _same(store.read(), first.unionByName(late))
+
+
 def test_a_failed_load_leaves_no_trace(spark, store, monkeypatch):
     store.load_batch(envelope(spark, [_reading(1, "1.0")], 0), 0)
     before = _rows(store.read())
