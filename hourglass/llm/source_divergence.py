@@ -23,6 +23,8 @@ from hourglass.session import limit_batches
 PARTS, SMOOTHING = 10**9, 5
 #: Distinct terms of a task's groups that are counted together before they move on.
 HELD = 250_000
+#: Rows of all groups that are gathered before they are compared with the bands.
+GATHERED = 100_000
 #: Terms compared with the band at once.
 CHUNK = 1024
 #: Lower-cases A-Z and turns every ASCII character that is no letter into a space; other characters are part of terms.
@@ -88,16 +90,22 @@ def dominated_by_few(count: np.ndarray, total: np.ndarray, spelling: np.ndarray,
 
 
 def _bands(k: int):
-    """Reduces rows to the band of each group; memory holds the bands and one batch."""
+    """Reduces rows to the band of each group; memory holds the bands and ``GATHERED`` rows."""
+
+    def bands(held: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, rows in pd.concat(held).groupby(["lang", "source"], sort=False):
+            spelling = np.unique(rows["term"].to_numpy(object), return_inverse=True)[1]
+            yield rows.iloc[dominated_by_few(rows["count"].to_numpy(), rows["total"].to_numpy(), spelling, k)]
 
     def reduced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bands: dict[tuple[str, str], pd.DataFrame] = {}
+        held, size = [], 0
         for batch in batches:
-            for group, rows in batch.groupby(["lang", "source"], sort=False):
-                rows = pd.concat([bands[group], rows]) if group in bands else rows
-                spelling = np.unique(rows["term"].to_numpy(object), return_inverse=True)[1]
-                bands[group] = rows.iloc[dominated_by_few(rows["count"].to_numpy(), rows["total"].to_numpy(), spelling, k)]
-        yield from bands.values()
+            held.append(batch)
+            size += len(batch)
+            if size >= GATHERED:
+                held, size = list(bands(held)), 0
+        if held:
+            yield from bands(held)
 
     return reduced
 
