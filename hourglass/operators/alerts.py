@@ -31,6 +31,18 @@ def filter_anomalies(looked_up: DataFrame) -> DataFrame:
     return looked_up.where(outside_band(F.col("value"), F.col("normal_min"), F.col("normal_max")))
 
 
+def rejects_and_anomalies(strict: DataFrame, bands: DataFrame) -> DataFrame:
+    """Rejected messages, once each, and accepted readings outside the band of their type, with that band's bounds.
+
+    One pass over the decoded messages gives both.  Only rejected messages keep their ``payload``.
+    """
+    rejected = F.col("reject_reason").isNotNull()
+    b = bands.select(F.col("sensor_type").alias("_type"), "normal_min", "normal_max")
+    looked_up = strict.join(b, ~rejected & (F.col("sensor_type") == F.col("_type")), "left").drop("_type")
+    noted = looked_up.where(rejected | outside_band(F.col("value"), F.col("normal_min"), F.col("normal_max")))
+    return noted.withColumn("payload", F.when(rejected, F.col("payload")))
+
+
 def alert_id(topic: Column, partition: Column, offset: Column) -> Column:
     """A stable, UUID-shaped id of the message (topic, partition, offset): equal on every run."""
     h = F.md5(F.concat_ws("/", topic, partition.cast("string"), offset.cast("string")))

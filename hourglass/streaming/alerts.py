@@ -1,7 +1,8 @@
 """The continuous alert job: strict decode, band lookup, alerts to day folders and the console.
 
-A stateless chain with no shuffle.  Each micro-batch is decoded once
-(persisted) and fanned out to three outputs: rejected messages, alert JSON
+A stateless chain.  Each micro-batch is decoded once; its rejected messages
+and out-of-band readings are persisted, all others are let go, so memory holds
+only what the three outputs need: rejected messages, alert JSON
 lines under ``dt=<detection day>/batch=<id>/`` (a replayed batch rewrites its
 own folder, so no line is duplicated), and one printed line per alert.
 Printing happens on the executors, partition by partition, so no batch is
@@ -38,18 +39,18 @@ def alert_batch_writer(bands: DataFrame, out_dir: str, reject_dir: str, console:
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        strict = rd.strict_decode(batch, keep=("topic", "partition", "offset")).persist()
+        strict = rd.strict_decode(batch, keep=("topic", "partition", "offset"))
+        noted = al.rejects_and_anomalies(strict, bands).persist()
         try:
-            (rd.rejected(strict).withColumn("batch", F.lit(batch_id).cast("bigint"))
+            (rd.rejected(noted.drop("normal_min", "normal_max")).withColumn("batch", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch").parquet(reject_dir))
-            alerts = al.alerts_from_strict(rd.accepted(strict), bands, detected_at=clock()).persist()
+            alerts = al.build_alerts(rd.accepted(noted), detected_at=clock())
             sinks.write_alert_files(alerts, out_dir, batch_id)
             if console:
                 alerts.select(al.alert_text(alerts)).foreachPartition(_print_lines)
-            alerts.unpersist()
         finally:
-            strict.unpersist()
+            noted.unpersist()
 
     return process
 

@@ -2,6 +2,8 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import alerts as al
 from hourglass.operators import readings as rd
+from hourglass.session import scratch_dir
+from hourglass.streaming.alerts import alert_batch_writer, read_alerts
 from tests.helpers import envelope, reading
 
 
@@ -96,3 +98,25 @@ def test_alert_files_replay_is_idempotent(spark):
     assert len(day) == 1 and len(day[0].dt) == 10
     back = lines.select(F.from_json("value", "sensorId string, alertType string").alias("a")).select("a.*")
     assert back.where("alertType = 'HIGH'").count() == 7
+
+
+def test_the_job_holds_only_what_its_outputs_need(spark, monkeypatch):
+    """Made-up readings: two normal ones, two alerts and a message that is no reading."""
+    payloads = [reading(value=v) for v in (25.0, 22.0, 99.0, -5.0)] + ["no reading"]
+    # A type with two bands: rejected messages are still kept once.
+    bands = _bands(spark).unionByName(_bands(spark))
+    batch, held = envelope(spark, payloads), []
+    persist = type(batch).persist
+
+    def noted(df, *level):
+        held.append(df.count())
+        return persist(df, *level)
+
+    monkeypatch.setattr(type(batch), "persist", noted)
+    work = scratch_dir(spark, "held-alerts")
+    alert_batch_writer(bands, f"{work}/alerts", f"{work}/rejects")(batch, 0)
+    assert held == [5]
+    assert sorted(r.value for r in read_alerts(spark, f"{work}/alerts").collect()) == [-5.0, -5.0, 99.0, 99.0]
+    rejects = spark.read.parquet(f"{work}/rejects")
+    assert rejects.columns == ["topic", "partition", "offset", "reject_reason", "payload", "batch"]
+    assert [(r.offset, r.payload) for r in rejects.collect()] == [(4, "no reading")]
