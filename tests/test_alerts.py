@@ -101,8 +101,8 @@ def test_alert_files_replay_is_idempotent(spark):
 
 
 def test_the_job_holds_only_what_its_outputs_need(spark, monkeypatch):
-    """Made-up readings: two normal ones, two alerts and a message that is no reading."""
-    payloads = [reading(value=v) for v in (25.0, 22.0, 99.0, -5.0)] + ["no reading"]
+    """Made-up readings: three normal ones, two alerts and a message that is no reading."""
+    payloads = [reading(value=v) for v in (25.0, 22.0, 24.0, 99.0, -5.0)] + ["no reading"]
     # A type with two bands: rejected messages are still kept once.
     bands = _bands(spark).unionByName(_bands(spark))
     batch, held = envelope(spark, payloads), []
@@ -119,4 +119,4 @@ def test_the_job_holds_only_what_its_outputs_need(spark, monkeypatch):
     assert sorted(r.value for r in read_alerts(spark, f"{work}/alerts").collect()) == [-5.0, -5.0, 99.0, 99.0]
     rejects = spark.read.parquet(f"{work}/rejects")
     assert rejects.columns == ["topic", "partition", "offset", "reject_reason", "payload", "batch"]
-    assert [(r.offset, r.payload) for r in rejects.collect()] == [(4, "no reading")]
+    assert [(r.offset, r.payload) for r in rejects.collect()] == [(5, "no reading")]
