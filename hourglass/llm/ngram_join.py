@@ -213,6 +213,18 @@ def _uncrowded(tiles: DataFrame, signed: DataFrame, texts: DataFrame, n: int, pe
     return tiles.join(crowded, "shingle", "left_anti").unionByName(second).select("shingle", "set")
 
 
+def _different_tiles(tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a`` and ``b`` that fill a tile, and the ``shingle`` of one tile for each larger group of sets.
+
+    A passage that texts share makes a tile of each of its shingles, and many of
+    them hold the very same sets.  Two hashes of 64 bits tell the groups apart.
+    """
+    group = [F.bit_xor(F.xxhash64("set", F.lit(seed))).alias(f"group{seed}") for seed in (1, 2)]
+    held_by = tiles.groupBy("shingle").agg(F.min("set").alias("a"), F.max("set").alias("b"), F.count("*").alias("sets"), *group)
+    larger = held_by.where("sets > 2").groupBy("a", "b", "sets", "group1", "group2").agg(F.min("shingle").alias("shingle"))
+    return held_by.where("sets = 2").select("a", "b").distinct(), larger.select("shingle")
+
+
 def _open_tiles(banded: DataFrame, links: DataFrame) -> DataFrame:
     """Tiles whose sets the links do not tie together yet, with each set's ``component``."""
     tied = components(links).withColumnRenamed("node", "set")
@@ -273,12 +285,12 @@ def similar_documents(df: DataFrame, n: int = 5, percent: int = 75, id_column: s
     chosen = signed.join(tiles.groupBy("set").agg(F.count("*").alias("tiles")), "set").groupBy("set").agg(F.first("tiles").alias("tiles"), F.min("key").alias("key"), F.first("size").alias("size"), F.first("bits").alias("bits"))
     band = F.floor(F.log(F.col("size")) / float(np.log(100 / percent)) + 1e-9).alias("band")
     chosen = saved(chosen.select("*", band), "sets")
-    held = saved(texts.join(chosen.select("key", "set"), "key").dropDuplicates(["set"]).select("set", "text"), "set-texts")
+    # One key stands for each set, so equal rows are dropped where the join has put them.
+    held = saved(texts.join(chosen.select("key", "set"), "key").dropDuplicates(["key"]).select("set", "text"), "set-texts")
     described = [chosen.select(F.col("set").alias(s), F.col("size").alias(f"{s}_size"), F.col("bits").alias(f"{s}_bits")) for s in "ab"]
 
-    held_by = tiles.groupBy("shingle").agg(F.min("set").alias("a"), F.max("set").alias("b"), F.count("*").alias("sets"))
-    twos = held_by.where("sets = 2").select("a", "b").distinct()
-    banded = tiles.join(held_by.where("sets > 2").select("shingle"), "shingle").join(chosen.select("set", "band", "tiles"), "set")
+    twos, larger = _different_tiles(tiles)
+    banded = tiles.join(larger, "shingle").join(chosen.select("set", "band", "tiles"), "set")
     banded = saved(banded, "larger-tiles")
     # Edits bring shingles that no other set has, so the text that others were copied from stands in most tiles.
     ends = banded.groupBy("shingle", "band").agg(F.max_by("set", F.struct("tiles", "set")).alias("origin"), F.max("set").alias("most"))

@@ -59,6 +59,14 @@ def test_sets_that_share_a_passage_with_one_other_are_compared_once(spark, monke
     assert left == [0, 0]
 
 
+def test_tiles_with_the_same_sets_count_once(spark):
+    groups = {1: (10, 11), 2: (10, 11), 3: (10, 11, 12), 4: (10, 11, 12), 5: (10, 13, 12), 6: (10, 11, 13, 12), 7: (10, 14, 12)}
+    tiles = spark.createDataFrame([(shingle, s) for shingle, sets in groups.items() for s in sets], "shingle long, set long")
+    twos, larger = ngram_join._different_tiles(tiles)
+    assert [tuple(r) for r in twos.collect()] == [(10, 11)]
+    assert sorted(r.shingle for r in larger.collect()) == [3, 5, 6, 7]
+
+
 def test_bitmaps_never_overstate_a_difference():
     draw = np.random.default_rng(5)
     for size in (1, 31, 32, 500):
