@@ -168,6 +168,17 @@ def in_partitions_of(rows: DataFrame, touched: DataFrame) -> DataFrame:
     return rows.alias("r").join(partitions, same, "left_semi")
 
 
+def _written(load: DataFrame) -> DataFrame:
+    """The load, computed once and kept in a few files.
+
+    In a stream, a load held in memory keeps all shuffle partitions, however small
+    it is, and each of the steps that read it starts a task for every one of them.
+    """
+    path = scratch_dir(load.sparkSession, "load")
+    load.write.parquet(path)
+    return load.sparkSession.read.schema(load.schema).parquet(path)
+
+
 def upsert_replace(spark: SparkSession, source: DataFrame, table: str, null_safe: bool = False,
                    loaded_at: Column | None = None) -> None:
     """MERGE semantics on Parquet: rewrite only the partitions the source touches.
@@ -180,22 +191,19 @@ def upsert_replace(spark: SparkSession, source: DataFrame, table: str, null_safe
     again.  ``loaded_at``, the ``processed_at`` of this load alone, prevents it:
     such rows of an earlier attempt at the same load are replaced.
     """
-    source = with_window_date(source).persist()
-    try:
-        assert_unique_keys(source)
-        # Two numbers bound the scan of the target; the join then picks the partitions.
-        day = F.unix_date("window_date")
-        first, last = source.agg(F.min(day), F.max(day)).first()
-        if first is None:
-            return
-        days = F.col("window_date").between(*(F.date_from_unix_date(F.lit(d)) for d in (first, last)))
-        target = in_partitions_of(spark.table(table).where(days), source)
-        if loaded_at is not None:
-            no_match = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in STATS_KEYS])
-            target = target.where(~(no_match & F.col("processed_at").eqNullSafe(loaded_at)))
-        overwrite_partitions(spark, upserted_rows(target, source, null_safe), table)
-    finally:
-        source.unpersist()
+    source = _written(with_window_date(source))
+    assert_unique_keys(source)
+    # Two numbers bound the scan of the target; the join then picks the partitions.
+    day = F.unix_date("window_date")
+    first, last = source.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return
+    days = F.col("window_date").between(*(F.date_from_unix_date(F.lit(d)) for d in (first, last)))
+    target = in_partitions_of(spark.table(table).where(days), source)
+    if loaded_at is not None:
+        no_match = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in STATS_KEYS])
+        target = target.where(~(no_match & F.col("processed_at").eqNullSafe(loaded_at)))
+    overwrite_partitions(spark, upserted_rows(target, source, null_safe), table)
 
 
 def rebuild_table(spark: SparkSession, rows: DataFrame, name: str, root: str) -> str:

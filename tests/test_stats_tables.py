@@ -11,6 +11,7 @@ from hourglass.plans import tables as jobs
 from hourglass.schemas import HOURLY_STATS_COLUMNS, STATS_KEYS
 from hourglass.session import scratch_dir
 from hourglass.sources import tables
+from hourglass.sources.envelope import envelope_file_stream
 from hourglass.streaming import hourly
 from tests.conftest import data_dir
 from tests.helpers import envelope, reading
@@ -124,6 +125,29 @@ def test_partition_traps(spark):
         tbl.upsert_replace(spark, dup, name)
 
 
+def test_a_small_streamed_load_takes_few_tasks(spark):
+    name, write, _ = _table(spark, "replace")
+    land = scratch_dir(spark, "small-load")
+    envelope(spark, BATCH0, 0).write.parquet(land)
+    partitions, tasks = spark.conf.get("spark.sql.shuffle.partitions"), []
+    tracker = spark.sparkContext.statusTracker()
+
+    def load(batch, batch_id):
+        write(batch, batch_id)
+        jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+        tasks.extend(tracker.getStageInfo(s).numTasks for j in jobs for s in j.stageIds if tracker.getStageInfo(s))
+
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        query = envelope_file_stream(spark, land).writeStream.foreachBatch(load).option("checkpointLocation", f"{land}-checkpoint").start()
+        query.processAllAvailable()
+        query.stop()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len(_rows(spark, name)) == 3
+    assert tasks and max(tasks) < 60
+
+
 def test_replayed_batch_repeats_no_row_with_null_keys(spark):
     name, write, _ = _table(spark, "replace")
     nameless = reading(sensor_id=None, timestamp=f"{DAY}T10:00:00Z")
